@@ -49,14 +49,16 @@ def approx_quantiles(
 
 
 class _Target:
-    __slots__ = ("col", "idx", "p", "k", "lo", "hi", "below", "inside", "value", "done")
+    """One (column, probability) whose value at rank ``k`` is being located."""
+
+    __slots__ = ("col", "idx", "p", "n", "k", "lo", "hi", "span", "below", "inside", "value", "done")
 
     def __init__(self, col: str, idx: int, p: float, n: int):
-        self.col, self.idx, self.p = col, idx, p
+        self.col, self.idx, self.p, self.n = col, idx, p, n
         self.k = max(1, math.ceil(p * n)) if n else 0
         self.lo = self.hi = None
-        self.below = 0
-        self.inside = n
+        self.span = n  # upper bound on the distinct values inside the bracket
+        self.below, self.inside = 0, n
         self.value = None
         self.done = n == 0
 
@@ -68,6 +70,103 @@ class _Target:
             cond = cond & (v <= F.lit(self.hi))
         return cond
 
+    def below_bracket(self, v):
+        return v < F.lit(self.lo) if self.lo is not None else F.lit(False)
+
+    def restart(self):
+        """The sketch missed the rank: search the whole column again."""
+        self.lo = self.hi = None
+        self.span, self.below, self.inside = self.n, 0, self.n
+
+
+def _sketch_brackets(vals: DataFrame, targets: list[_Target], accuracy: int, delta: float) -> None:
+    """Narrow each target's bracket with a sketch over the rows inside it."""
+    aggs, rels = [], []
+    for j, t in enumerate(targets):
+        v = F.col(f"v{t.idx}")
+        rel = (t.k - t.below) / t.inside
+        rels.append(rel)
+        probs = [max(rel - delta, 0.0), min(rel + delta, 1.0)]
+        aggs.append(F.percentile_approx(F.when(t.in_bracket(v), v), probs, accuracy).alias(f"b{j}"))
+    row = vals.agg(*aggs).first()
+    for j, t in enumerate(targets):
+        lo_v, hi_v = row[f"b{j}"]
+        if rels[j] - delta > 0.0:
+            t.lo = lo_v
+        if rels[j] + delta < 1.0:
+            t.hi = hi_v
+        t.span = min(t.inside, 3 * math.ceil(2 * t.inside / accuracy) + 2)
+
+
+def _count_brackets(vals: DataFrame, targets: list[_Target]) -> None:
+    """Exact counts below and inside each bracket, and its distinct values (estimated).
+
+    Many rows can share few values (a fee that is zero on most trips); the
+    distinct estimate lets such a bracket be gathered as it is.  Gathering is
+    capped, so an estimate that is too low only costs a further level.
+    """
+    aggs = []
+    for j, t in enumerate(targets):
+        v = F.col(f"v{t.idx}")
+        aggs.append(F.count_if(t.below_bracket(v)).alias(f"below{j}"))
+        aggs.append(F.count_if(t.in_bracket(v)).alias(f"inside{j}"))
+        aggs.append(F.approx_count_distinct(F.when(t.in_bracket(v), v)).alias(f"distinct{j}"))
+    row = vals.agg(*aggs).first()
+    for j, t in enumerate(targets):
+        below, inside = int(row[f"below{j}"]), int(row[f"inside{j}"])
+        if not (below < t.k <= below + inside):
+            t.restart()
+            continue
+        distinct = math.ceil(1.2 * int(row[f"distinct{j}"])) + 2
+        t.below, t.inside, t.span = below, inside, min(inside, distinct)
+        if t.lo is not None and t.lo == t.hi:
+            t.value, t.done = t.lo, True
+
+
+def _collect_brackets(vals: DataFrame, targets: list[_Target], cap: int) -> bool:
+    """Locate each rank from exact counts below and the distinct values inside.
+
+    One grouped pass: a row adds to its target's 'below' group or to the group
+    of its own value inside the bracket, so partial aggregation leaves a few
+    rows per task.  Returns False when more than ``cap`` groups came back.
+    """
+    entries = []
+    for j, t in enumerate(targets):
+        v = F.col(f"v{t.idx}")
+        entries.append(
+            F.when(t.below_bracket(v), F.struct(F.lit(j).alias("t"), F.lit(None).cast("double").alias("v")))
+            .when(t.in_bracket(v), F.struct(F.lit(j).alias("t"), v.alias("v")))
+        )
+    grouped = (
+        vals.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+        .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v"))
+        .count()
+        .limit(cap + 1)
+        .collect()
+    )
+    if len(grouped) > cap:
+        return False
+    below = {j: 0 for j in range(len(targets))}
+    inside: dict[int, list[tuple[float, int]]] = {j: [] for j in range(len(targets))}
+    for r in grouped:
+        if r["v"] is None:
+            below[r["t"]] = r["count"]
+        else:
+            inside[r["t"]].append((r["v"], r["count"]))
+    for j, t in enumerate(targets):
+        seen = below[j]
+        if seen >= t.k:
+            t.restart()
+            continue
+        for v, cnt in sorted(inside[j]):
+            seen += cnt
+            if seen >= t.k:
+                t.value, t.done = float(v), True
+                break
+        else:
+            t.restart()
+    return True
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -77,92 +176,49 @@ def exact_quantiles(
     collect_limit: int = COLLECT_LIMIT,
     max_levels: int = 12,
 ) -> dict[str, list[float | None]]:
-    """``{column: [value at rank ceil(p*n) per p]}``, exactly, in a few passes."""
+    """``{column: [value at rank ceil(p*n) per p]}``, exactly, in a few passes.
+
+    Up to about ``collect_limit * accuracy / 6`` values per column this takes
+    two passes: counts with a sketch, then one grouped pass over the brackets.
+    Larger columns add a counting and a narrowing pass per level.
+    """
     if not columns:
         return {}
     vals = df.select([_clean(c).alias(f"v{i}") for i, c in enumerate(columns)])
     delta = 2.0 / accuracy
     probs = list(probs)
     brackets = sorted({b for p in probs for b in (max(p - delta, 0.0), min(p + delta, 1.0))})
-    # First pass: value counts and a sketch bracket around every target rank.
     first = vals.agg(
         *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))],
         *[F.percentile_approx(f"v{i}", brackets, accuracy).alias(f"s{i}") for i in range(len(columns))],
     ).first()
-    counts = {i: int(first[f"n{i}"]) for i in range(len(columns))}
-    targets = [_Target(c, i, p, counts[i]) for i, c in enumerate(columns) for p in probs]
+    targets = [
+        _Target(c, i, p, int(first[f"n{i}"])) for i, c in enumerate(columns) for p in probs
+    ]
     for t in targets:
-        if t.inside > collect_limit:
+        if t.n > collect_limit:
             sketch = dict(zip(brackets, first[f"s{t.idx}"]))
-            t.lo = None if t.p - delta <= 0.0 else sketch[max(t.p - delta, 0.0)]
-            t.hi = None if t.p + delta >= 1.0 else sketch[min(t.p + delta, 1.0)]
-    for level in range(max_levels):
+            if t.p - delta > 0.0:
+                t.lo = sketch[max(t.p - delta, 0.0)]
+            if t.p + delta < 1.0:
+                t.hi = sketch[min(t.p + delta, 1.0)]
+            # Rank error n / accuracy on each end: at most 6n / accuracy ranks inside.
+            t.span = min(t.n, 3 * math.ceil(2 * t.n / accuracy) + 2)
+            t.below, t.inside = None, None
+    for _ in range(max_levels):
         pending = [t for t in targets if not t.done]
         if not pending:
             break
-        # Narrow each bracket that is still large with a sketch over its own rows.
-        wide = [t for t in pending if t.inside > collect_limit and level > 0]
-        if wide:
-            aggs = []
-            for j, t in enumerate(wide):
-                v = F.col(f"v{t.idx}")
-                rel = (t.k - t.below) / t.inside
-                lo_p, hi_p = max(rel - delta, 0.0), min(rel + delta, 1.0)
-                aggs.append(
-                    F.percentile_approx(F.when(t.in_bracket(v), v), [lo_p, hi_p], accuracy).alias(f"b{j}")
-                )
-            row = vals.agg(*aggs).first()
-            for j, t in enumerate(wide):
-                rel = (t.k - t.below) / t.inside
-                lo_v, hi_v = row[f"b{j}"]
-                if rel - delta > 0.0:
-                    t.lo = lo_v
-                if rel + delta < 1.0:
-                    t.hi = hi_v
-        # Exact counts below and inside every bounded bracket.
-        bounded = [t for t in pending if t.lo is not None or t.hi is not None]
-        retry = []
-        if bounded:
-            aggs = []
-            for j, t in enumerate(bounded):
-                v = F.col(f"v{t.idx}")
-                below = v < F.lit(t.lo) if t.lo is not None else F.lit(False)
-                aggs.append(F.count_if(below).alias(f"below{j}"))
-                aggs.append(F.count_if(t.in_bracket(v)).alias(f"inside{j}"))
-            row = vals.agg(*aggs).first()
-            for j, t in enumerate(bounded):
-                below, inside = int(row[f"below{j}"]), int(row[f"inside{j}"])
-                if not (below < t.k <= below + inside):
-                    # The sketch missed the rank: start again from the whole column.
-                    t.lo = t.hi = None
-                    t.below, t.inside = 0, counts[t.idx]
-                    retry.append(t)
-                    continue
-                t.below, t.inside = below, inside
-                if t.lo is not None and t.lo == t.hi:
-                    t.value, t.done = t.lo, True
-        # Gather the distinct values of small brackets, with their counts.
-        small = [t for t in pending if not t.done and t not in retry and t.inside <= collect_limit]
-        if small:
-            entries = [
-                F.when(t.in_bracket(F.col(f"v{t.idx}")), F.struct(F.lit(j).alias("t"), F.col(f"v{t.idx}").alias("v")))
-                for j, t in enumerate(small)
-            ]
-            grouped = (
-                vals.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-                .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v"))
-                .count()
-            )
-            by_target: dict[int, list[tuple[float, int]]] = {}
-            for r in grouped.collect():
-                by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-            for j, t in enumerate(small):
-                seen = t.below
-                for v, cnt in sorted(by_target.get(j, [])):
-                    seen += cnt
-                    if seen >= t.k:
-                        t.value, t.done = float(v), True
-                        break
+        small = [t for t in pending if t.span <= collect_limit]
+        if small and not _collect_brackets(vals, small, collect_limit * len(small) + len(small)):
+            for t in small:
+                t.span = collect_limit + 1
+        large = [t for t in pending if not t.done and t.span > collect_limit]
+        if large:
+            _count_brackets(vals, large)
+            wide = [t for t in large if not t.done and t.span > collect_limit]
+            if wide:
+                _sketch_brackets(vals, wide, accuracy, delta)
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
     for t in targets:
         if not t.done:

@@ -22,6 +22,7 @@ from cabtrail.plans.prepare import (
     clean_raw,
     prepare,
     surviving,
+    with_verdict,
     write_preparation,
 )
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS
@@ -33,13 +34,13 @@ DEFAULT = PrepareConfig()
 
 
 def prepared(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT):
-    """Fit both passes over the tables in ``root``; lazy kept and rejected frames."""
-    return prepare(
-        read_trips(spark, root),
-        load_zone_lookup(read_zones(spark, root)),
-        load_weather_lookup(read_weather(spark, root)),
-        cfg,
-    )
+    """Fit both passes over the tables in ``root``; lazy kept and rejected frames.
+
+    The weather lookup is an aggregate of the raw readings; it is written once
+    to the checkpoint folder so that each pass broadcasts it from a plain scan.
+    """
+    weather = load_weather_lookup(read_weather(spark, root)).checkpoint(eager=True)
+    return prepare(read_trips(spark, root), load_zone_lookup(read_zones(spark, root)), weather, cfg)
 
 
 def prepared_trips(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT) -> DataFrame:
@@ -56,7 +57,8 @@ def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     try:
         surviving(tagged).select(*RAW_TRIP_COLUMNS).write.mode("overwrite").parquet(f"{folder}/kept")
         (
-            tagged.filter(F.col(STAGE).isNotNull())
+            with_verdict(tagged)
+            .filter(F.col(STAGE).isNotNull())
             .select(f"{DELIVERED}.*", STAGE, REASON)
             .write.mode("overwrite")
             .parquet(f"{folder}/quarantine")

@@ -67,21 +67,43 @@ class PrepareConfig:
     fill_value: float = 0.0
 
 
+# Stages in the order they reject; each has its own reason column while the
+# rows flow through, and the first non-NULL one names the row's stage.
+STAGES = ("missing", "raw_range", "passengers", "zone", "derived_range", "derived_missing", "derived_passengers")
+
+
+def _reason_col(stage: str) -> str:
+    return f"__reject_{stage}"
+
+
 def reject(df: DataFrame, stage: str, reason: Column | None) -> DataFrame:
-    """Set stage and reason on rows not yet rejected where ``reason`` is not NULL."""
-    if reason is None:
-        return df
-    fresh = F.col(STAGE).isNull() & reason.isNotNull()
-    return df.withColumns(
-        {
-            STAGE: F.when(fresh, F.lit(stage)).otherwise(F.col(STAGE)),
-            REASON: F.when(fresh, reason).otherwise(F.col(REASON)),
-        }
-    )
+    """Record ``reason`` (NULL when the row passes) as the stage's reason column."""
+    return df.withColumn(_reason_col(stage), reason if reason is not None else F.lit(None).cast("string"))
+
+
+def _stages_present(df: DataFrame) -> list[str]:
+    have = set(df.columns)
+    return [s for s in STAGES if _reason_col(s) in have]
 
 
 def surviving(df: DataFrame) -> DataFrame:
-    return df.filter(F.col(STAGE).isNull())
+    """Rows no stage has rejected so far."""
+    keep = F.lit(True)
+    for s in _stages_present(df):
+        keep = keep & F.col(_reason_col(s)).isNull()
+    return df.filter(keep)
+
+
+def with_verdict(df: DataFrame) -> DataFrame:
+    """Collapse the stage reasons into ``reject_stage`` and ``reject_reason``."""
+    stages = _stages_present(df)
+    stage, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for s in reversed(stages):
+        r = F.col(_reason_col(s))
+        label = "missing" if s == "derived_missing" else "passengers" if s == "derived_passengers" else s
+        stage = F.when(r.isNotNull(), F.lit(label)).otherwise(stage)
+        reason = F.when(r.isNotNull(), r).otherwise(reason)
+    return df.withColumns({STAGE: stage, REASON: reason}).drop(*[_reason_col(s) for s in stages])
 
 
 def in_period(trips: DataFrame, cfg: PrepareConfig = PrepareConfig()) -> DataFrame:
@@ -91,12 +113,7 @@ def in_period(trips: DataFrame, cfg: PrepareConfig = PrepareConfig()) -> DataFra
 
 def start_tagging(raw: DataFrame) -> DataFrame:
     """Attach the delivered values and empty reject columns to every row."""
-    return raw.select(
-        *raw.columns,
-        F.struct(*[F.col(c) for c in raw.columns]).alias(DELIVERED),
-        F.lit(None).cast("string").alias(STAGE),
-        F.lit(None).cast("string").alias(REASON),
-    )
+    return raw.select(*raw.columns, F.struct(*[F.col(c) for c in raw.columns]).alias(DELIVERED))
 
 
 def passengers_reason(column: str = "passenger_count") -> Column:
@@ -186,11 +203,11 @@ def add_model_features(df: DataFrame) -> DataFrame:
 
 def tag_derived_pass(tagged: DataFrame, cfg: PrepareConfig) -> tuple[DataFrame, list[Fence]]:
     """Derived cleaning: filled weather, fences of duration, speed and fare rates."""
-    tagged = reject(tagged, "missing", missing_required(tagged, cfg.derived_required))
+    tagged = reject(tagged, "derived_missing", missing_required(tagged, cfg.derived_required))
     tagged = fill_missing_optional(tagged, cfg.derived_fill, cfg.fill_value)
     fences = fit_fences(surviving(tagged), cfg.derived_rules, cfg.multiplier, cfg.quartiles, cfg.accuracy)
     tagged = reject(tagged, "derived_range", first_failed_fence(fences))
-    tagged = reject(tagged, "passengers", passengers_reason())
+    tagged = reject(tagged, "derived_passengers", passengers_reason())
     return tagged, fences
 
 
@@ -211,6 +228,11 @@ class Preparation:
     raw_fences: list[Fence] = field(default_factory=list)
     derived_fences: list[Fence] = field(default_factory=list)
 
+    @property
+    def verdicts(self) -> DataFrame:
+        """Every in-period row with ``reject_stage`` and ``reject_reason`` (NULL if kept)."""
+        return with_verdict(self.tagged)
+
     @property
     def trips(self) -> DataFrame:
         """Kept trips: the 33 enriched columns."""
@@ -219,7 +241,7 @@ class Preparation:
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected in-period row as delivered, with stage and reason."""
-        return self.tagged.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
+        return self.verdicts.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
 
     @property
     def raw_rejects(self) -> DataFrame:
@@ -228,8 +250,10 @@ class Preparation:
 
     @property
     def derived_rejects(self) -> DataFrame:
-        """Rejects of the derived pass, in the enriched schema."""
-        return self.tagged.filter(F.col(STAGE) == "derived_range").select(*ENRICHED_TRIP_COLUMNS, STAGE, REASON)
+        """Rejects of the derived pass in the enriched schema, with the delivered values."""
+        return self.verdicts.filter(F.col(STAGE) == "derived_range").select(
+            *ENRICHED_TRIP_COLUMNS, STAGE, REASON, DELIVERED
+        )
 
     def fences(self):
         """Fences of both passes, one row per ruled column, with the pass name."""
