@@ -76,9 +76,15 @@ def label_zones(
     ends: Mapping[str, str],
     labels: Mapping[str, str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Attach zone labels for each ``{location column: prefix}`` in ``ends``."""
-    rows = check_lookup(zones, ["LocationID"], "zone lookup")
+    """Attach zone labels for each ``{location column: prefix}`` in ``ends``.
+
+    ``rows`` is the row count of an already checked lookup; without it the
+    lookup is checked here.
+    """
+    if rows is None:
+        rows = check_lookup(zones, ["LocationID"], "zone lookup")
     side = sized_for_join(zones, rows, max_broadcast_rows)
     for location_col, prefix in ends.items():
         trips = label_trip_end(trips, side, location_col, prefix, labels)
@@ -92,9 +98,15 @@ def join_on_keys(
     columns: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     name: str = "lookup",
+    rows: int | None = None,
 ) -> DataFrame:
-    """Left-join ``columns`` of a lookup on equal ``keys``; unmatched rows get NULLs."""
-    rows = check_lookup(lookup, keys, name)
+    """Left-join ``columns`` of a lookup on equal ``keys``; unmatched rows get NULLs.
+
+    ``rows`` is the row count of an already checked lookup; without it the
+    lookup is checked here.
+    """
+    if rows is None:
+        rows = check_lookup(lookup, keys, name)
     renamed = {k: f"__{name.replace(' ', '_')}_{k}" for k in keys}
     side = sized_for_join(
         lookup.select(*[F.col(k).alias(renamed[k]) for k in keys], *columns), rows, max_broadcast_rows

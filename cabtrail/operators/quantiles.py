@@ -1,12 +1,19 @@
 """Quartiles of many columns: a bounded-memory sketch, or exact by refinement.
 
 Both modes ignore NULL and NaN and count repeated values.  The exact mode
-returns the value at rank ``ceil(p * n)`` of the ascending values (no
-interpolation).  It never gathers a column: a Greenwald-Khanna sketch
-(``percentile_approx``) brackets the target rank, exact counts locate it, and
-only the distinct values inside a bracket known to be small reach the Spark
-driver.  A bracket that is still large is refined with another sketch over
-its own rows, each level shrinking it by about ``accuracy / 4``.
+returns the value at rank ``ceil(p * n)`` of the ascending values, with no
+interpolation, and never gathers a column in one place:
+
+* a first pass counts each column and estimates its distinct values;
+* a column (or a bracket of it) with at most ``distinct_limit`` distinct
+  values is finished by Spark's exact ``percentile_disc``, whose buffer holds
+  one count per distinct value, so its memory is bounded by that limit;
+* a wider column is bracketed around the target rank by a Greenwald-Khanna
+  sketch (``percentile_approx``), the rows below and inside the bracket are
+  counted exactly, and the bracket is narrowed again until it is small.
+
+Every pass is one global aggregate with partial aggregation, so the work is
+spread over all tasks and only a few numbers per column reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,15 +21,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 1000
 EXACT_ACCURACY = 10000
-COLLECT_LIMIT = 20000
+# Exact finishing keeps one count per distinct value: about 50 bytes each,
+# so a 200,000-value bracket costs about 10 MB per column and task.
+DISTINCT_LIMIT = 200_000
+DISTINCT_RSD = 0.05
+DISTINCT_MARGIN = 1.25
 
 
-def _clean(c: str):
+def _clean(c: str) -> Column:
     v = F.col(c).cast("double")
     return F.when(~F.isnan(v), v)
 
@@ -49,20 +60,27 @@ def approx_quantiles(
 
 
 class _Target:
-    """One (column, probability) whose value at rank ``k`` is being located."""
+    """One (column, probability) whose value at rank ``k`` is being located.
 
-    __slots__ = ("col", "idx", "p", "n", "k", "lo", "hi", "span", "below", "inside", "value", "done")
+    ``below`` and ``inside`` are exact counts of the values under and within
+    the bracket ``[lo, hi]`` (an open end is None); ``distinct`` bounds the
+    distinct values inside it.
+    """
 
-    def __init__(self, col: str, idx: int, p: float, n: int):
+    def __init__(self, col: str, idx: int, p: float, n: int, distinct: int):
         self.col, self.idx, self.p, self.n = col, idx, p, n
         self.k = max(1, math.ceil(p * n)) if n else 0
         self.lo = self.hi = None
-        self.span = n  # upper bound on the distinct values inside the bracket
-        self.below, self.inside = 0, n
+        self.below, self.inside, self.distinct = 0, n, distinct
+        self.counted = True
         self.value = None
         self.done = n == 0
 
-    def in_bracket(self, v):
+    def column(self) -> Column:
+        return F.col(f"v{self.idx}")
+
+    def in_bracket(self) -> Column:
+        v = self.column()
         cond = v.isNotNull()
         if self.lo is not None:
             cond = cond & (v >= F.lit(self.lo))
@@ -70,102 +88,21 @@ class _Target:
             cond = cond & (v <= F.lit(self.hi))
         return cond
 
-    def below_bracket(self, v):
-        return v < F.lit(self.lo) if self.lo is not None else F.lit(False)
+    def bracketed(self) -> Column:
+        return F.when(self.in_bracket(), self.column())
 
-    def restart(self):
+    def rank_in_bracket(self) -> int:
+        return self.k - self.below
+
+    def restart(self) -> None:
         """The sketch missed the rank: search the whole column again."""
         self.lo = self.hi = None
-        self.span, self.below, self.inside = self.n, 0, self.n
-
-
-def _sketch_brackets(vals: DataFrame, targets: list[_Target], accuracy: int, delta: float) -> None:
-    """Narrow each target's bracket with a sketch over the rows inside it."""
-    aggs, rels = [], []
-    for j, t in enumerate(targets):
-        v = F.col(f"v{t.idx}")
-        rel = (t.k - t.below) / t.inside
-        rels.append(rel)
-        probs = [max(rel - delta, 0.0), min(rel + delta, 1.0)]
-        aggs.append(F.percentile_approx(F.when(t.in_bracket(v), v), probs, accuracy).alias(f"b{j}"))
-    row = vals.agg(*aggs).first()
-    for j, t in enumerate(targets):
-        lo_v, hi_v = row[f"b{j}"]
-        if rels[j] - delta > 0.0:
-            t.lo = lo_v
-        if rels[j] + delta < 1.0:
-            t.hi = hi_v
-        t.span = min(t.inside, 3 * math.ceil(2 * t.inside / accuracy) + 2)
-
-
-def _count_brackets(vals: DataFrame, targets: list[_Target]) -> None:
-    """Exact counts below and inside each bracket, and its distinct values (estimated).
-
-    Many rows can share few values (a fee that is zero on most trips); the
-    distinct estimate lets such a bracket be gathered as it is.  Gathering is
-    capped, so an estimate that is too low only costs a further level.
-    """
-    aggs = []
-    for j, t in enumerate(targets):
-        v = F.col(f"v{t.idx}")
-        aggs.append(F.count_if(t.below_bracket(v)).alias(f"below{j}"))
-        aggs.append(F.count_if(t.in_bracket(v)).alias(f"inside{j}"))
-        aggs.append(F.approx_count_distinct(F.when(t.in_bracket(v), v)).alias(f"distinct{j}"))
-    row = vals.agg(*aggs).first()
-    for j, t in enumerate(targets):
-        below, inside = int(row[f"below{j}"]), int(row[f"inside{j}"])
-        if not (below < t.k <= below + inside):
-            t.restart()
-            continue
-        distinct = math.ceil(1.2 * int(row[f"distinct{j}"])) + 2
-        t.below, t.inside, t.span = below, inside, min(inside, distinct)
-        if t.lo is not None and t.lo == t.hi:
-            t.value, t.done = t.lo, True
-
-
-def _collect_brackets(vals: DataFrame, targets: list[_Target], cap: int) -> bool:
-    """Locate each rank from exact counts below and the distinct values inside.
-
-    One grouped pass: a row adds to its target's 'below' group or to the group
-    of its own value inside the bracket, so partial aggregation leaves a few
-    rows per task.  Returns False when more than ``cap`` groups came back.
-    """
-    entries = []
-    for j, t in enumerate(targets):
-        v = F.col(f"v{t.idx}")
-        entries.append(
-            F.when(t.below_bracket(v), F.struct(F.lit(j).alias("t"), F.lit(None).cast("double").alias("v")))
-            .when(t.in_bracket(v), F.struct(F.lit(j).alias("t"), v.alias("v")))
-        )
-    grouped = (
-        vals.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-        .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v"))
-        .count()
-        .limit(cap + 1)
-        .collect()
-    )
-    if len(grouped) > cap:
-        return False
-    below = {j: 0 for j in range(len(targets))}
-    inside: dict[int, list[tuple[float, int]]] = {j: [] for j in range(len(targets))}
-    for r in grouped:
-        if r["v"] is None:
-            below[r["t"]] = r["count"]
-        else:
-            inside[r["t"]].append((r["v"], r["count"]))
-    for j, t in enumerate(targets):
-        seen = below[j]
-        if seen >= t.k:
-            t.restart()
-            continue
-        for v, cnt in sorted(inside[j]):
-            seen += cnt
-            if seen >= t.k:
-                t.value, t.done = float(v), True
-                break
-        else:
-            t.restart()
-    return True
+        self.below, self.inside, self.distinct = 0, self.n, self.n
+        self.counted = True
+
+
+def _estimate(distinct: int) -> int:
+    return math.ceil(DISTINCT_MARGIN * distinct) + 2
 
 
 def exact_quantiles(
@@ -173,52 +110,79 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float],
     accuracy: int = EXACT_ACCURACY,
-    collect_limit: int = COLLECT_LIMIT,
-    max_levels: int = 12,
+    distinct_limit: int = DISTINCT_LIMIT,
+    max_levels: int = 16,
 ) -> dict[str, list[float | None]]:
-    """``{column: [value at rank ceil(p*n) per p]}``, exactly, in a few passes.
+    """``{column: [value at rank ceil(p*n) per p]}``, exactly.
 
-    Up to about ``collect_limit * accuracy / 6`` values per column this takes
-    two passes: counts with a sketch, then one grouped pass over the brackets.
-    Larger columns add a counting and a narrowing pass per level.
+    Columns with at most ``distinct_limit`` distinct values take two passes;
+    wider ones add a sketch and a counting pass per narrowing level.
     """
     if not columns:
         return {}
-    vals = df.select([_clean(c).alias(f"v{i}") for i, c in enumerate(columns)])
-    delta = 2.0 / accuracy
     probs = list(probs)
-    brackets = sorted({b for p in probs for b in (max(p - delta, 0.0), min(p + delta, 1.0))})
+    vals = df.select([_clean(c).alias(f"v{i}") for i, c in enumerate(columns)])
     first = vals.agg(
         *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))],
-        *[F.percentile_approx(f"v{i}", brackets, accuracy).alias(f"s{i}") for i in range(len(columns))],
+        *[F.approx_count_distinct(f"v{i}", DISTINCT_RSD).alias(f"d{i}") for i in range(len(columns))],
     ).first()
     targets = [
-        _Target(c, i, p, int(first[f"n{i}"])) for i, c in enumerate(columns) for p in probs
+        _Target(c, i, p, int(first[f"n{i}"]), _estimate(int(first[f"d{i}"])))
+        for i, c in enumerate(columns)
+        for p in probs
     ]
-    for t in targets:
-        if t.n > collect_limit:
-            sketch = dict(zip(brackets, first[f"s{t.idx}"]))
-            if t.p - delta > 0.0:
-                t.lo = sketch[max(t.p - delta, 0.0)]
-            if t.p + delta < 1.0:
-                t.hi = sketch[min(t.p + delta, 1.0)]
-            # Rank error n / accuracy on each end: at most 6n / accuracy ranks inside.
-            t.span = min(t.n, 3 * math.ceil(2 * t.n / accuracy) + 2)
-            t.below, t.inside = None, None
+    delta = 2.0 / accuracy
     for _ in range(max_levels):
         pending = [t for t in targets if not t.done]
         if not pending:
             break
-        small = [t for t in pending if t.span <= collect_limit]
-        if small and not _collect_brackets(vals, small, collect_limit * len(small) + len(small)):
-            for t in small:
-                t.span = collect_limit + 1
-        large = [t for t in pending if not t.done and t.span > collect_limit]
-        if large:
-            _count_brackets(vals, large)
-            wide = [t for t in large if not t.done and t.span > collect_limit]
-            if wide:
-                _sketch_brackets(vals, wide, accuracy, delta)
+        # One aggregate: exact answers for small brackets, sketches for wide ones.
+        small = [t for t in pending if t.counted and t.distinct <= distinct_limit]
+        wide = [t for t in pending if t.counted and t.distinct > distinct_limit]
+        cols, aggs, rels = [], [], []
+        for j, t in enumerate(small):
+            frac = (t.rank_in_bracket() - 0.5) / t.inside
+            cols.append(t.bracketed().alias(f"w{j}"))
+            aggs.append(F.expr(f"percentile_disc({frac!r}) WITHIN GROUP (ORDER BY w{j})").alias(f"e{j}"))
+        for j, t in enumerate(wide):
+            rel = t.rank_in_bracket() / t.inside
+            rels.append(rel)
+            cols.append(t.bracketed().alias(f"x{j}"))
+            aggs.append(
+                F.percentile_approx(f"x{j}", [max(rel - delta, 0.0), min(rel + delta, 1.0)], accuracy).alias(f"s{j}")
+            )
+        if aggs:
+            row = vals.select(*cols).agg(*aggs).first()
+            for j, t in enumerate(small):
+                t.value, t.done = float(row[f"e{j}"]), True
+            for j, t in enumerate(wide):
+                lo_v, hi_v = row[f"s{j}"]
+                if rels[j] - delta > 0.0:
+                    t.lo = lo_v
+                if rels[j] + delta < 1.0:
+                    t.hi = hi_v
+                t.counted = False
+        # Exact counts below and inside each new bracket, and its distinct values.
+        uncounted = [t for t in targets if not t.done and not t.counted]
+        if uncounted:
+            aggs = []
+            for j, t in enumerate(uncounted):
+                below = t.column() < F.lit(t.lo) if t.lo is not None else F.lit(False)
+                aggs += [
+                    F.count_if(below).alias(f"b{j}"),
+                    F.count_if(t.in_bracket()).alias(f"i{j}"),
+                    F.approx_count_distinct(t.bracketed(), DISTINCT_RSD).alias(f"d{j}"),
+                ]
+            row = vals.agg(*aggs).first()
+            for j, t in enumerate(uncounted):
+                below, inside = int(row[f"b{j}"]), int(row[f"i{j}"])
+                if not (below < t.k <= below + inside):
+                    t.restart()
+                    continue
+                t.below, t.inside, t.counted = below, inside, True
+                t.distinct = min(inside, _estimate(int(row[f"d{j}"])))
+                if t.lo is not None and t.lo == t.hi:
+                    t.value, t.done = float(t.lo), True
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
     for t in targets:
         if not t.done:

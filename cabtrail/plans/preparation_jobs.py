@@ -27,7 +27,7 @@ from cabtrail.plans.prepare import (
 )
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS
 from cabtrail.session import new_work_folder
-from cabtrail.sources.lookups import load_weather_lookup, load_zone_lookup
+from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup
 from cabtrail.sources.tables import read_trips, read_weather, read_zones
 
 DEFAULT = PrepareConfig()
@@ -40,7 +40,8 @@ def prepared(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT):
     to the checkpoint folder so that each pass broadcasts it from a plain scan.
     """
     weather = load_weather_lookup(read_weather(spark, root)).checkpoint(eager=True)
-    return prepare(read_trips(spark, root), load_zone_lookup(read_zones(spark, root)), weather, cfg)
+    zones, zone_rows = checked_zone_lookup(read_zones(spark, root))
+    return prepare(read_trips(spark, root), zones, weather, cfg, zone_rows)
 
 
 def prepared_trips(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT) -> DataFrame:

@@ -135,7 +135,7 @@ def standardize(df: DataFrame) -> DataFrame:
     return rename_columns(df, P.TRIP_RENAMES)
 
 
-def enrich_zones(tagged: DataFrame, zones: DataFrame, cfg: PrepareConfig) -> DataFrame:
+def enrich_zones(tagged: DataFrame, zones: DataFrame, cfg: PrepareConfig, zone_rows: int | None = None) -> DataFrame:
     """Zone labels for both trip ends, then the borough rule."""
     out = label_zones(
         tagged,
@@ -143,6 +143,7 @@ def enrich_zones(tagged: DataFrame, zones: DataFrame, cfg: PrepareConfig) -> Dat
         {"pickup_location": "pickup", "dropoff_location": "dropoff"},
         P.ZONE_LABELS,
         cfg.max_broadcast_rows,
+        zone_rows,
     )
     reason = F.when(excluded_borough("pickup_borough", cfg.excluded_boroughs), F.lit("pickup_borough")).when(
         excluded_borough("dropoff_borough", cfg.excluded_boroughs), F.lit("dropoff_borough")
@@ -211,9 +212,15 @@ def tag_derived_pass(tagged: DataFrame, cfg: PrepareConfig) -> tuple[DataFrame,
     return tagged, fences
 
 
-def enrich(tagged: DataFrame, zones: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig) -> DataFrame:
+def enrich(
+    tagged: DataFrame,
+    zones: DataFrame,
+    weather_lookup: DataFrame,
+    cfg: PrepareConfig,
+    zone_rows: int | None = None,
+) -> DataFrame:
     """Standard names, zones, time features, weather, pruning and model features."""
-    out = enrich_zones(standardize(tagged), zones, cfg)
+    out = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
     out = add_time_features(out)
     out = add_weather(out, weather_lookup, cfg)
     out = prune_columns(out)
@@ -274,10 +281,14 @@ def prepare(
     zones: DataFrame,
     weather_lookup: DataFrame,
     cfg: PrepareConfig = PrepareConfig(),
+    zone_rows: int | None = None,
 ) -> Preparation:
-    """Run both cleaning passes and the enrichment; fits fences, returns lazy frames."""
+    """Run both cleaning passes and the enrichment; fits fences, returns lazy frames.
+
+    ``zone_rows`` is the row count of an already validated zone lookup.
+    """
     tagged, raw_fences = tag_raw_pass(start_tagging(in_period(trips, cfg)), cfg)
-    tagged = enrich(tagged, zones, weather_lookup, cfg)
+    tagged = enrich(tagged, zones, weather_lookup, cfg, zone_rows)
     tagged, derived_fences = tag_derived_pass(tagged, cfg)
     return Preparation(tagged, raw_fences, derived_fences)
 

@@ -1,75 +1,9 @@
--- Kept, enriched trips of the preparation job, with exact quartiles
--- (value at rank ceil(p * n), NULL and NaN ignored).
-WITH period AS (
-  SELECT * FROM trip_records
-  WHERE tpep_pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00'
-    AND tpep_pickup_datetime < TIMESTAMP '2025-04-01 00:00:00'
-), nonmissing AS (
-  SELECT * FROM period
-  WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
-    AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)
-    AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)
-    AND total_amount IS NOT NULL AND NOT isnan(total_amount)
-    AND passenger_count IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
-), filled AS (
-  SELECT * REPLACE (
-    CASE WHEN tip_amount IS NULL OR isnan(tip_amount) THEN 0e0 ELSE tip_amount END AS tip_amount,
-    CASE WHEN extra IS NULL OR isnan(extra) THEN 0e0 ELSE extra END AS extra,
-    CASE WHEN mta_tax IS NULL OR isnan(mta_tax) THEN 0e0 ELSE mta_tax END AS mta_tax,
-    CASE WHEN tolls_amount IS NULL OR isnan(tolls_amount) THEN 0e0 ELSE tolls_amount END AS tolls_amount,
-    CASE WHEN improvement_surcharge IS NULL OR isnan(improvement_surcharge) THEN 0e0 ELSE improvement_surcharge END AS improvement_surcharge,
-    CASE WHEN congestion_surcharge IS NULL OR isnan(congestion_surcharge) THEN 0e0 ELSE congestion_surcharge END AS congestion_surcharge,
-    CASE WHEN Airport_fee IS NULL OR isnan(Airport_fee) THEN 0e0 ELSE Airport_fee END AS Airport_fee,
-    CASE WHEN cbd_congestion_fee IS NULL OR isnan(cbd_congestion_fee) THEN 0e0 ELSE cbd_congestion_fee END AS cbd_congestion_fee
-  ) FROM nonmissing
-), raw_vals AS (
-  UNPIVOT (SELECT fare_amount, trip_distance, extra, tip_amount, mta_tax, tolls_amount,
-                  improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee
-           FROM filled)
-  ON fare_amount, trip_distance, extra, tip_amount, mta_tax, tolls_amount,
-     improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee
-  INTO NAME column_name VALUE v
-), raw_ranked AS (
-  SELECT column_name, v,
-         row_number() OVER (PARTITION BY column_name ORDER BY v) AS rn,
-         count(*) OVER (PARTITION BY column_name) AS n
-  FROM raw_vals WHERE v IS NOT NULL AND NOT isnan(v)
-), raw_q AS (
-  SELECT column_name,
-         max(CASE WHEN rn = ceil(0.25e0 * n) THEN v END) AS q1,
-         max(CASE WHEN rn = ceil(0.75e0 * n) THEN v END) AS q3
-  FROM raw_ranked GROUP BY column_name
-), raw_f AS (
-  SELECT column_name, q1 - 1.5e0 * (q3 - q1) AS lo, q3 + 1.5e0 * (q3 - q1) AS hi FROM raw_q
-), raw_kept AS (
-  SELECT f.* FROM filled f,
-    (SELECT * FROM raw_f WHERE column_name = 'fare_amount') a,
-    (SELECT * FROM raw_f WHERE column_name = 'trip_distance') b,
-    (SELECT * FROM raw_f WHERE column_name = 'extra') c,
-    (SELECT * FROM raw_f WHERE column_name = 'tip_amount') d,
-    (SELECT * FROM raw_f WHERE column_name = 'mta_tax') e,
-    (SELECT * FROM raw_f WHERE column_name = 'tolls_amount') g,
-    (SELECT * FROM raw_f WHERE column_name = 'improvement_surcharge') h,
-    (SELECT * FROM raw_f WHERE column_name = 'total_amount') i,
-    (SELECT * FROM raw_f WHERE column_name = 'congestion_surcharge') j,
-    (SELECT * FROM raw_f WHERE column_name = 'Airport_fee') k,
-    (SELECT * FROM raw_f WHERE column_name = 'cbd_congestion_fee') l
-  WHERE f.fare_amount BETWEEN a.lo AND a.hi AND f.fare_amount >= 2.5e0
-    AND f.trip_distance BETWEEN b.lo AND b.hi AND f.trip_distance >= 1e-1
-    AND f.extra BETWEEN c.lo AND c.hi AND f.extra >= 0e0
-    AND f.tip_amount BETWEEN d.lo AND d.hi AND f.tip_amount >= 0e0
-    AND f.mta_tax BETWEEN e.lo AND e.hi AND f.mta_tax >= 0e0
-    AND f.tolls_amount BETWEEN g.lo AND g.hi AND f.tolls_amount >= 0e0
-    AND f.improvement_surcharge BETWEEN h.lo AND h.hi AND f.improvement_surcharge >= 0e0
-    AND f.total_amount BETWEEN i.lo AND i.hi AND f.total_amount >= 0e0
-    AND f.congestion_surcharge BETWEEN j.lo AND j.hi AND f.congestion_surcharge >= 0e0
-    AND f.Airport_fee BETWEEN k.lo AND k.hi AND f.Airport_fee >= 0e0
-    AND f.cbd_congestion_fee BETWEEN l.lo AND l.hi AND f.cbd_congestion_fee >= 0e0
-    AND f.passenger_count > 0
-), zoned AS (
+-- Kept, enriched trips: clean_trips, zones, time features, weather, fees,
+-- model features, then the derived pass with exact quartiles.
+WITH zoned AS (
   SELECT r.*, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
          dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone
-  FROM raw_kept r
+  FROM clean_trips r
   LEFT JOIN taxi_zones pz ON r.PULocationID = pz.LocationID
   LEFT JOIN taxi_zones dz ON r.DOLocationID = dz.LocationID
   WHERE pz.Borough IS NOT NULL AND pz.Borough NOT IN ('Unknown', 'N/A', 'EWR')
@@ -83,19 +17,9 @@ WITH period AS (
          CAST(tpep_pickup_datetime AS DATE) AS date,
          CAST(month(tpep_pickup_datetime) AS INTEGER) AS month
   FROM zoned
-), weather_parsed AS (
-  SELECT DISTINCT time, temperature, precipitation, windspeed,
-         CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2})')
-              THEN coalesce(try_strptime(time, '%Y-%m-%d %H:%M:%S'), try_strptime(time, '%Y-%m-%dT%H:%M')) END AS t
-  FROM hourly_weather
-), weather AS (
-  SELECT CAST(date_trunc('hour', t) AS DATE) AS wdate, CAST(hour(t) AS INTEGER) AS whour,
-         avg(temperature) AS temperature, avg(precipitation) AS precipitation, avg(windspeed) AS windspeed
-  FROM weather_parsed WHERE t IS NOT NULL
-  GROUP BY date_trunc('hour', t), hour(t)
 ), weathered AS (
   SELECT tm.*, w.temperature, w.precipitation, w.windspeed
-  FROM timed tm LEFT JOIN weather w ON tm.date = w.wdate AND tm.hour_of_day = w.whour
+  FROM timed tm LEFT JOIN weather_lookup w ON tm.date = w.date AND tm.hour_of_day = w.hour_of_day
 ), featured AS (
   SELECT hour_of_day, date, VendorID AS driver_id, tpep_pickup_datetime AS start_time,
          tpep_dropoff_datetime AS end_time, passenger_count, trip_distance AS distance_miles,

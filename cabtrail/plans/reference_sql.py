@@ -1,19 +1,19 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<name>.sql`` beside the jobs reads the input tables as views named
-after them.  A statement over prepared trips reads ``prepared_trips``, whose
-own statement is supplied as a common table expression.
+after them.  A statement may read the result of another statement by its
+name (``clean_trips``, ``prepared_trips``, ...); ``reference_sql`` supplies
+those as common table expressions, dependencies first.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-PREPARED = "prepared_trips"
-
 
 def _text(name: str) -> str:
-    return resources.files("cabtrail.plans").joinpath(f"{name}.sql").read_text()
+    return resources.files("cabtrail.plans").joinpath(f"{name}.sql").read_text().strip().rstrip(";")
 
 
 def available() -> list[str]:
@@ -22,10 +22,25 @@ def available() -> list[str]:
     )
 
 
+def _uses(name: str, names: list[str]) -> list[str]:
+    body = _text(name)
+    return [n for n in names if n != name and re.search(rf"\b{n}\b", body)]
+
+
 def reference_sql(name: str) -> str:
     """The statement for ``name``, self-contained over the input tables."""
-    body = _text(name).strip().rstrip(";")
-    if name != PREPARED and PREPARED in body:
-        base = _text(PREPARED).strip().rstrip(";")
-        return f"WITH {PREPARED} AS ({base}) SELECT * FROM ({body}) AS q"
-    return body
+    names = available()
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _uses(n, names):
+            if dep not in order:
+                visit(dep)
+                order.append(dep)
+
+    visit(name)
+    body = _text(name)
+    if not order:
+        return body
+    ctes = ", ".join(f"{n} AS ({_text(n)})" for n in order)
+    return f"WITH {ctes} SELECT * FROM ({body}) AS q"

@@ -26,7 +26,7 @@ from cabtrail.plans.prepare import (
 )
 from cabtrail.operators.enrich import label_zones
 from cabtrail.session import new_work_folder
-from cabtrail.sources.lookups import load_weather_lookup, load_zone_lookup
+from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup
 from cabtrail.sources.tables import read_trips, read_weather, read_zones
 
 DEFAULT = PrepareConfig()
@@ -99,19 +99,16 @@ def _standard_period(spark: SparkSession, root: str) -> DataFrame:
     return standardize(in_period(read_trips(spark, root), DEFAULT))
 
 
-def _zones(spark: SparkSession, root: str) -> DataFrame:
-    return load_zone_lookup(read_zones(spark, root))
-
-
-def _label(df: DataFrame, zones: DataFrame) -> DataFrame:
+def _label(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    zones, rows = checked_zone_lookup(read_zones(spark, root))
     return label_zones(
-        df, zones, {"pickup_location": "pickup", "dropoff_location": "dropoff"}, P.ZONE_LABELS
+        df, zones, {"pickup_location": "pickup", "dropoff_location": "dropoff"}, P.ZONE_LABELS, rows=rows
     )
 
 
 def label_trip_zones(spark: SparkSession, root: str) -> DataFrame:
     """Every in-period trip with borough, zone and service zone of both ends."""
-    return _label(_standard_period(spark, root), _zones(spark, root))
+    return _label(spark, root, _standard_period(spark, root))
 
 
 def enrich_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +151,7 @@ def prune_trip_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def model_features(spark: SparkSession, root: str) -> DataFrame:
     """The ten model features over labelled, timed and weathered trips."""
-    labelled = _label(_standard_period(spark, root), _zones(spark, root))
+    labelled = _label(spark, root, _standard_period(spark, root))
     featured = add_model_features(_weathered(spark, root, labelled))
     return featured.select(
         "fare",

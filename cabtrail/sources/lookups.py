@@ -13,15 +13,19 @@ from cabtrail.sources.trips import conform
 from cabtrail.schemas import RAW_WEATHER_SCHEMA, ZONE_SCHEMA
 
 
-def load_zone_lookup(zones: DataFrame) -> DataFrame:
-    """The zone table in declared types, failing on a NULL or repeated LocationID.
+def checked_zone_lookup(zones: DataFrame) -> tuple[DataFrame, int]:
+    """The zone table in declared types and its row count.
 
-    Labels are kept exactly as given: no trimming or case change, and repeated
-    or NULL zone names stay.
+    Fails on a NULL or repeated LocationID.  Labels are kept exactly as given:
+    no trimming or case change, and repeated or NULL zone names stay.
     """
     out = conform(zones, ZONE_SCHEMA)
-    check_lookup(out, ["LocationID"], "zone lookup")
-    return out
+    return out, check_lookup(out, ["LocationID"], "zone lookup")
+
+
+def load_zone_lookup(zones: DataFrame) -> DataFrame:
+    """The validated zone table (see ``checked_zone_lookup``)."""
+    return checked_zone_lookup(zones)[0]
 
 
 def weather_times(raw: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ def frame(spark, columns: dict):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("collect_limit,accuracy", [(20000, 10000), (50, 100), (7, 20)])
-def test_exact_matches_sorting(spark, collect_limit, accuracy):
+@pytest.mark.parametrize("distinct_limit,accuracy", [(100000, 10000), (50, 100), (7, 20)])
+def test_exact_matches_sorting(spark, distinct_limit, accuracy):
     rnd = random.Random(7)
     n = 3000
     cols = {
@@ -31,7 +31,7 @@ def test_exact_matches_sorting(spark, collect_limit, accuracy):
         "constant": [3.5] * n,
         "empty": [None] * n,
     }
-    got = exact_quantiles(frame(spark, cols), list(cols), [0.25, 0.75], accuracy, collect_limit)
+    got = exact_quantiles(frame(spark, cols), list(cols), [0.25, 0.75], accuracy, distinct_limit)
     for c, vals in cols.items():
         assert got[c] == [brute(vals, 0.25), brute(vals, 0.75)], c
 
