@@ -293,6 +293,48 @@ def prepare(
     return Preparation(tagged, raw_fences, derived_fences)
 
 
+def bounds_only(rules) -> list[Fence]:
+    """Fences that apply only a rule's own minimum and maximum (no quartiles)."""
+    inf = float("inf")
+    return [Fence(r.column, float("nan"), float("nan"), float("nan"), -inf, inf, r.min, r.max) for r in rules]
+
+
+def prepare_rowwise(
+    trips: DataFrame,
+    zones: DataFrame,
+    weather_lookup: DataFrame,
+    cfg: PrepareConfig = PrepareConfig(),
+    zone_rows: int | None = None,
+    weather_rows: int | None = None,
+) -> Preparation:
+    """The stages that look at one row alone: every rule but the quartile fences.
+
+    Needs no aggregate, so it runs on a stream as well as on a table.
+    """
+    tagged = start_tagging(in_period(trips, cfg))
+    tagged = reject(tagged, "missing", missing_required(tagged, cfg.raw_required))
+    tagged = fill_missing_optional(tagged, cfg.raw_fill, cfg.fill_value)
+    tagged = reject(tagged, "raw_range", first_failed_fence(bounds_only(cfg.raw_rules)))
+    tagged = reject(tagged, "passengers", passengers_reason())
+    out = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
+    out = add_time_features(out)
+    out = join_on_keys(
+        out,
+        weather_lookup,
+        ["date", "hour_of_day"],
+        ["temperature", "precipitation", "windspeed"],
+        cfg.max_broadcast_rows,
+        "weather lookup",
+        weather_rows,
+    )
+    out = add_model_features(prune_columns(out))
+    out = reject(out, "derived_missing", missing_required(out, cfg.derived_required))
+    out = fill_missing_optional(out, cfg.derived_fill, cfg.fill_value)
+    out = reject(out, "derived_range", first_failed_fence(bounds_only(cfg.derived_rules)))
+    out = reject(out, "derived_passengers", passengers_reason())
+    return Preparation(out)
+
+
 def enriched_before_derived(
     trips: DataFrame, zones: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig = PrepareConfig()
 ) -> DataFrame:
