@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabtrail.functions.time import hour_start
+from cabtrail.operators.enrich import join_on_keys
 from cabtrail.operators.heatmap import heatmap
+from cabtrail.plans.preparation_jobs import prepared_trips
 from cabtrail.schemas import TRAFFIC_SCHEMA
 from cabtrail.session import new_work_folder
 from cabtrail.sources import payloads as weather_replies
@@ -54,3 +58,42 @@ def traffic_speed_by_borough_hour(spark: SparkSession, root: str) -> DataFrame:
 def traffic_link_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings, mean speed and faults per link and hour."""
     return feed.link_hourly_speed(_period_readings(spark, root))
+
+
+def join_traffic_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared trips with the road speed of their pickup and dropoff boroughs in the pickup hour.
+
+    Traffic readings are first reduced to one row per borough and hour (a
+    time-bucket join rather than a per-reading range join); that table is
+    size-checked and broadcast, so trip rows are not shuffled.  An hour with
+    no readings in a borough gives NULL.
+    """
+    speeds = feed.area_hourly_speed(_period_readings(spark, root)).checkpoint(eager=True)
+    trips = prepared_trips(spark, root).withColumn("hour_start", hour_start("start_time"))
+    out = trips
+    for end in ("pickup", "dropoff"):
+        side = speeds.select(
+            F.col("borough").alias(f"{end}_borough"),
+            "hour_start",
+            F.col("area_speed").alias(f"{end}_area_speed"),
+            F.col("area_readings").alias(f"{end}_area_readings"),
+        )
+        out = join_on_keys(
+            out, side, [f"{end}_borough", "hour_start"], [f"{end}_area_speed", f"{end}_area_readings"],
+            name=f"{end} area speed",
+        )
+    return out.select(
+        "start_time",
+        "end_time",
+        "pickup_borough",
+        "dropoff_borough",
+        "route",
+        "fare",
+        "trip_duration_min",
+        "speed_mph",
+        "hour_start",
+        "pickup_area_speed",
+        "pickup_area_readings",
+        "dropoff_area_speed",
+        "dropoff_area_readings",
+    )

@@ -1,8 +1,8 @@
-"""CSV snapshots of tables: a header line, no index column, values kept exactly.
+r"""CSV snapshots of tables: a header line, no index column, values kept exactly.
 
 Leading and trailing spaces are kept (Spark trims them on write by default),
-NULL is written as an empty field and an empty string as ``""``, so a table
-read back with its schema equals what was written.
+NULL is written as ``\N`` and an empty string as ``""``, so NULL and empty
+text stay apart and a table read back with its schema equals what was written.
 """
 
 from __future__ import annotations
@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_TOKEN = "\\N"
+
 _WRITE = {
     "header": "true",
+    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 _READ = {
     "header": "true",
+    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",

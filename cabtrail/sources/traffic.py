@@ -44,3 +44,18 @@ def link_hourly_speed(readings: DataFrame) -> DataFrame:
 
 def with_reading_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour_of_day", hour_of_day("data_as_of"))
+
+
+def area_hourly_speed(readings: DataFrame) -> DataFrame:
+    """Mean speed and distinct readings per borough and hour of the feed.
+
+    Copies (same ``reading_id``) count once.  The result has one row per
+    borough and hour, so its size follows the period, not the traffic volume.
+    """
+    keyed = readings.filter(F.col("borough").isNotNull()).select(
+        "borough", hour_start("data_as_of").alias("hour_start"), "reading_id", "speed"
+    ).repartition("borough", "hour_start")
+    once = keyed.groupBy("borough", "hour_start", "reading_id").agg(F.max("speed").alias("speed"))
+    return once.groupBy("borough", "hour_start").agg(
+        F.avg("speed").alias("area_speed"), F.count(F.lit(1)).alias("area_readings")
+    )
