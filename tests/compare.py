@@ -20,15 +20,15 @@ def duck(root: str):
 def _key(v):
     if isinstance(v, (float, decimal.Decimal)):
         v = float(v)
-        return (1, "nan") if math.isnan(v) else (1, round(v, 6))
+        return (1, 1, 0.0) if math.isnan(v) else (1, 0, round(v, 6))
     if v is None:
         return (0, "")
     if isinstance(v, (list, tuple)):
         return (2, tuple(_key(x) for x in v))
     if isinstance(v, bool):
-        return (1, int(v))
+        return (1, 0, int(v))
     if isinstance(v, int):
-        return (1, v)
+        return (1, 0, v)
     return (3, str(v))
 
 
