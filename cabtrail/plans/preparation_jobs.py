@@ -22,7 +22,6 @@ from cabtrail.plans.prepare import (
     clean_raw,
     prepare,
     surviving,
-    with_verdict,
     write_preparation,
 )
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS
@@ -54,18 +53,8 @@ def clean_trips(spark: SparkSession, root: str) -> DataFrame:
     prep = clean_raw(read_trips(spark, root), DEFAULT)
     folder = new_work_folder(spark, "clean_trips")
     kept = surviving(prep.tagged).select(*RAW_TRIP_COLUMNS)
-    tagged = prep.tagged.persist()
-    try:
-        surviving(tagged).select(*RAW_TRIP_COLUMNS).write.mode("overwrite").parquet(f"{folder}/kept")
-        (
-            with_verdict(tagged)
-            .filter(F.col(STAGE).isNotNull())
-            .select(f"{DELIVERED}.*", STAGE, REASON)
-            .write.mode("overwrite")
-            .parquet(f"{folder}/quarantine")
-        )
-    finally:
-        tagged.unpersist()
+    kept.write.mode("overwrite").parquet(f"{folder}/kept")
+    prep.quarantine.write.mode("overwrite").partitionBy(STAGE).parquet(f"{folder}/quarantine")
     return spark.read.schema(kept.schema).parquet(f"{folder}/kept")
 
 

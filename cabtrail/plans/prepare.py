@@ -23,7 +23,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -354,24 +353,20 @@ class PreparationOutputs:
 def write_preparation(prep: Preparation, root: str, partition_by_date: bool = False) -> PreparationOutputs:
     """Overwrite the enriched table, both reject tables and the fences under ``root``.
 
-    The tagged rows are persisted while the three tables are written so the
-    input is read once; the cache is released afterwards.
+    Each table is its own scan of the input: the plan is projections and
+    broadcast joins only, so a re-scan reads a few Parquet columns, which is
+    cheaper at scale than spilling the whole tagged table to executor disks.
     """
     out = PreparationOutputs(
         f"{root}/enriched_trips", f"{root}/rejects_raw", f"{root}/rejects_derived", f"{root}/fences"
     )
-    tagged = prep.tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        view = Preparation(tagged, prep.raw_fences, prep.derived_fences)
-        writer = view.trips.write.mode("overwrite")
-        if partition_by_date:
-            writer = writer.partitionBy("date")
-        writer.parquet(out.trips)
-        view.raw_rejects.write.mode("overwrite").partitionBy(STAGE).parquet(out.raw_rejects)
-        view.derived_rejects.write.mode("overwrite").parquet(out.derived_rejects)
-        view.fences().coalesce(1).write.mode("overwrite").parquet(out.fences)
-    finally:
-        tagged.unpersist()
+    writer = prep.trips.write.mode("overwrite")
+    if partition_by_date:
+        writer = writer.partitionBy("date")
+    writer.parquet(out.trips)
+    prep.raw_rejects.write.mode("overwrite").partitionBy(STAGE).parquet(out.raw_rejects)
+    prep.derived_rejects.write.mode("overwrite").parquet(out.derived_rejects)
+    prep.fences().coalesce(1).write.mode("overwrite").parquet(out.fences)
     return out
 
 

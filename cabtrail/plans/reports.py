@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabtrail import presets as P
+from cabtrail.operators.enrich import sized_for_join
 from cabtrail.operators.heatmap import heatmap
 from cabtrail.operators.quality import missing_required
 from cabtrail.plans.preparation_jobs import prepared_trips
@@ -123,7 +124,8 @@ def write_trips_by_date(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_locations(spark: SparkSession, root: str) -> DataFrame:
     """In-period trips per role and location ID that has no zone (NULL included)."""
     trips = in_period(read_trips(spark, root), PrepareConfig())
-    zones = lookups.load_zone_lookup(read_zones(spark, root)).select("LocationID")
+    zones, zone_rows = lookups.checked_zone_lookup(read_zones(spark, root))
+    zones = sized_for_join(zones.select("LocationID"), zone_rows)
     ends = trips.select(
         F.explode(
             F.array(
@@ -135,9 +137,7 @@ def unmatched_locations(spark: SparkSession, root: str) -> DataFrame:
     # Count first (partial aggregation collapses hot IDs), then anti-join the
     # few distinct IDs against the small zone table.
     counted = ends.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    return counted.join(
-        F.broadcast(zones), counted["location_id"] == zones["LocationID"], "left_anti"
-    )
+    return counted.join(zones, counted["location_id"] == zones["LocationID"], "left_anti")
 
 
 _FILE_MONTH = r"(\d{4}-\d{2})"

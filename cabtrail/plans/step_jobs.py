@@ -7,7 +7,6 @@ filter, the null and fence rules, the lookups and the feature builders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabtrail import presets as P
 from cabtrail import functions as fx

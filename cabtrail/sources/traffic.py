@@ -25,13 +25,15 @@ def traffic_range_extract(traffic: DataFrame, lo: dt.datetime, hi: dt.datetime)
 def link_hourly_speed(readings: DataFrame) -> DataFrame:
     """Per road link and hour: distinct readings, their mean speed, and faults.
 
-    Rows with the same ``reading_id`` are copies and count once.  Readings are
-    clustered by (link, hour) with one shuffle; the copy removal and the hourly
-    aggregate then both run inside that clustering without another exchange.
+    Rows with the same ``reading_id`` are copies and count once.  Copies are
+    collapsed by a grouped aggregate on the reading (partial aggregation
+    first, so a republished burst costs one row per task), and the hourly
+    aggregate is partial again before its exchange, so even a link-hour
+    holding a large share of all readings is never shuffled as raw rows.
     """
     keyed = readings.select(
         "link_id", hour_start("data_as_of").alias("hour_start"), "reading_id", "speed", "status"
-    ).repartition("link_id", "hour_start")
+    )
     once = keyed.groupBy("link_id", "hour_start", "reading_id").agg(
         F.max("speed").alias("speed"), F.max("status").alias("status")
     )
@@ -54,7 +56,7 @@ def area_hourly_speed(readings: DataFrame) -> DataFrame:
     """
     keyed = readings.filter(F.col("borough").isNotNull()).select(
         "borough", hour_start("data_as_of").alias("hour_start"), "reading_id", "speed"
-    ).repartition("borough", "hour_start")
+    )
     once = keyed.groupBy("borough", "hour_start", "reading_id").agg(F.max("speed").alias("speed"))
     return once.groupBy("borough", "hour_start").agg(
         F.avg("speed").alias("area_speed"), F.count(F.lit(1)).alias("area_readings")

@@ -1,22 +1,27 @@
 """Plan shape: broadcast lookups, pushed period filter, pruned scans, no Python."""
 
 import os
+import re
 
 from cabtrail.plans import preparation_jobs, reports
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    jvm = df.sparkSession._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
 
 
 def test_prepared_trips_plan(spark, data_dir):
     df = preparation_jobs.prepared_trips(spark, os.path.join(data_dir, "sf0.001"))
     text = plan(df)
-    assert text.count("BroadcastHashJoin") == 3
+    joins = [line for line in text.splitlines() if re.match(r"^\(\d+\) BroadcastHashJoin", line)]
+    assert len(joins) == 3
     assert "SortMergeJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in text and "LessThan(tpep_pickup_datetime" in text
-    assert "RatecodeID" not in text.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in text else True
+    trip_scan = next(line for line in text.splitlines() if line.startswith("ReadSchema") and "tpep_pickup" in line)
+    assert "RatecodeID" not in trip_scan and "store_and_fwd_flag" not in trip_scan
 
 
 def test_heatmap_has_one_exchange(spark, data_dir):

@@ -5,10 +5,9 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cabtrail.operators.heatmap import heatmap, write_heatmap_csv
-from cabtrail.plans.prepare import PrepareConfig, write_preparation
+from cabtrail.plans.prepare import write_preparation
 from cabtrail.plans import preparation_jobs
 from cabtrail.schemas import RAW_TRIP_SCHEMA, WEATHER_PAYLOAD_SCHEMA, ZONE_SCHEMA
 from cabtrail.sources.lookups import load_weather_lookup, unreadable_weather_rows, weather_gaps
