@@ -93,7 +93,7 @@ def surviving(df: DataFrame) -> DataFrame:
     return df.filter(keep)
 
 
-def with_verdict(df: DataFrame) -> DataFrame:
+def with_reject_columns(df: DataFrame) -> DataFrame:
     """Collapse the stage reasons into ``reject_stage`` and ``reject_reason``."""
     stages = _stages_present(df)
     stage, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -235,9 +235,9 @@ class Preparation:
     derived_fences: list[Fence] = field(default_factory=list)
 
     @property
-    def verdicts(self) -> DataFrame:
+    def outcomes(self) -> DataFrame:
         """Every in-period row with ``reject_stage`` and ``reject_reason`` (NULL if kept)."""
-        return with_verdict(self.tagged)
+        return with_reject_columns(self.tagged)
 
     @property
     def trips(self) -> DataFrame:
@@ -247,7 +247,7 @@ class Preparation:
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected in-period row as delivered, with stage and reason."""
-        return self.verdicts.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
+        return self.outcomes.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
 
     @property
     def raw_rejects(self) -> DataFrame:
@@ -257,7 +257,7 @@ class Preparation:
     @property
     def derived_rejects(self) -> DataFrame:
         """Rejects of the derived pass in the enriched schema, with the delivered values."""
-        return self.verdicts.filter(F.col(STAGE) == "derived_range").select(
+        return self.outcomes.filter(F.col(STAGE) == "derived_range").select(
             *ENRICHED_TRIP_COLUMNS, STAGE, REASON, DELIVERED
         )
 

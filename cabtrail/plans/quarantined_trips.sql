@@ -80,7 +80,7 @@ WITH tagged AS (
          max(q1 - 1.5e0 * (q3 - q1)) FILTER (WHERE column_name = 'fpmin') AS pn_lo,
          max(q3 + 1.5e0 * (q3 - q1)) FILTER (WHERE column_name = 'fpmin') AS pn_hi
   FROM q
-), verdict AS (
+), outcome AS (
   SELECT d.*,
     CASE WHEN NOT coalesce(dur BETWEEN du_lo AND du_hi AND dur >= 1e0, false) THEN 'trip_duration_min'
          WHEN NOT coalesce(speed BETWEEN sp_lo AND sp_hi AND speed >= 1e0, false) THEN 'speed_mph'
@@ -96,5 +96,5 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
             WHEN r_pass IS NOT NULL THEN 'passengers' WHEN r_zone IS NOT NULL THEN 'zone'
             WHEN r_derived IS NOT NULL THEN 'derived_range' END AS reject_stage,
        coalesce(r_missing, r_raw, r_pass, r_zone, r_derived) AS reject_reason
-FROM verdict
+FROM outcome
 WHERE coalesce(r_missing, r_raw, r_pass, r_zone, r_derived) IS NOT NULL

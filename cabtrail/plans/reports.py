@@ -31,42 +31,52 @@ FLAGS = range(2)
 
 
 def tip_percent_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Mean tip percent by pickup hour (rows) and weekday 1 = Monday .. 7 = Sunday (columns)."""
     return heatmap(prepared_trips(spark, root), "day_of_week", "hour_of_day", "tip_percent", "avg", WEEKDAYS)
 
 
 def duration_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Mean trip minutes by pickup hour and weekday."""
     return heatmap(prepared_trips(spark, root), "day_of_week", "hour_of_day", "trip_duration_min", "avg", WEEKDAYS)
 
 
 def speed_by_borough_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed by pickup borough (rows, exact text) and pickup hour (columns)."""
     return heatmap(prepared_trips(spark, root), "hour_of_day", "pickup_borough", "speed_mph", "avg", HOURS)
 
 
 def fare_by_weather_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fare by bad-weather flag and pickup hour, to compare bad and normal weather."""
     return heatmap(prepared_trips(spark, root), "hour_of_day", "bad_weather", "fare", "avg", HOURS)
 
 
 def rain_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed by rain flag and pickup hour."""
     return heatmap(prepared_trips(spark, root), "hour_of_day", "is_raining", "speed_mph", "avg", HOURS)
 
 
 def zone_fare_per_mile_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fare per mile by pickup zone name and month; a name on several IDs is one row."""
     return heatmap(prepared_trips(spark, root), "month", "pickup_zone", "fare_per_mile", "avg", MONTHS)
 
 
 def other_fees_by_month_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Total surcharges and fees by pickup borough and month."""
     return heatmap(prepared_trips(spark, root), "month", "pickup_borough", "other_fees", "sum", MONTHS)
 
 
 def tip_rate_night_weekend(spark: SparkSession, root: str) -> DataFrame:
+    """Share of tipped trips by night flag (rows) and weekend flag (columns)."""
     return heatmap(prepared_trips(spark, root), "is_weekend", "is_night", "tipped", "avg", FLAGS)
 
 
 def revenue_by_vendor_month(spark: SparkSession, root: str) -> DataFrame:
+    """Total fare by vendor code and month."""
     return heatmap(prepared_trips(spark, root), "month", "driver_id", "fare", "sum", MONTHS)
 
 
 def passengers_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trips by passenger count and pickup hour; NULL where a pair has no trips."""
     return heatmap(prepared_trips(spark, root), "hour_of_day", "passenger_count", "fare", "count", HOURS)
 
 
@@ -209,6 +219,7 @@ def zone_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The zone lookup in declared types; fails on a NULL or repeated LocationID."""
     return lookups.load_zone_lookup(read_zones(spark, root))
 
 
@@ -221,6 +232,7 @@ def load_weather_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of the trip period with no weather reading or with several."""
     return lookups.weather_gaps(read_weather(spark, root), P.PERIOD_START, P.PERIOD_END)
 
 

@@ -54,14 +54,17 @@ def filter_pickup_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_missing_required(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips without a NULL or NaN in any required column."""
     return Q.drop_missing_required(read_trips(spark, root), P.RAW_REQUIRED)
 
 
 def missing_required_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with NULL in a required column, for quarantine (NaN does not count)."""
     return Q.missing_required_rows(read_trips(spark, root), P.RAW_REQUIRED)
 
 
 def fill_missing_optional(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with NULL and NaN optional amounts replaced by 0.0."""
     return Q.fill_missing_optional(read_trips(spark, root), P.RAW_FILL, 0.0)
 
 

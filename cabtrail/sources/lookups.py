@@ -28,6 +28,16 @@ def load_zone_lookup(zones: DataFrame) -> DataFrame:
     return checked_zone_lookup(zones)[0]
 
 
+def read_zone_csv(spark, path: str) -> DataFrame:
+    """A zone lookup stored as CSV with a header, in declared types (no inference pass)."""
+    return spark.read.schema(ZONE_SCHEMA).option("header", True).csv(path)
+
+
+def read_weather_csv(spark, path: str) -> DataFrame:
+    """Hourly weather stored as CSV with a header; the time stays text until parsed."""
+    return spark.read.schema(RAW_WEATHER_SCHEMA).option("header", True).csv(path)
+
+
 def weather_times(raw: DataFrame) -> DataFrame:
     """Raw hourly weather with its text time parsed (NULL when unreadable)."""
     w = conform(raw, RAW_WEATHER_SCHEMA)

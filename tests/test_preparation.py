@@ -45,8 +45,8 @@ def test_enriched_schema(prep):
 
 
 def test_no_stage_multiplies_a_trip(spark, odd, prep):
-    verdicts = prep.verdicts
-    assert verdicts.count() == in_period(read_trips(spark, odd), PrepareConfig()).count()
+    outcomes = prep.outcomes
+    assert outcomes.count() == in_period(read_trips(spark, odd), PrepareConfig()).count()
 
 
 def test_unmatched_weather_is_zero_in_output(prep):
