@@ -93,16 +93,23 @@ def surviving(df: DataFrame) -> DataFrame:
     return df.filter(keep)
 
 
-def with_reject_columns(df: DataFrame) -> DataFrame:
-    """Collapse the stage reasons into ``reject_stage`` and ``reject_reason``."""
-    stages = _stages_present(df)
+RAW_STAGES = ("missing", "raw_range", "passengers", "zone")
+
+
+def with_reject_columns(df: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
+    """Collapse the stage reasons into ``reject_stage`` and ``reject_reason``.
+
+    ``only`` limits the verdict to some stages, so that a plan which needs
+    just those never computes the later ones.
+    """
+    stages = [s for s in _stages_present(df) if only is None or s in only]
     stage, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
     for s in reversed(stages):
         r = F.col(_reason_col(s))
         label = "missing" if s == "derived_missing" else "passengers" if s == "derived_passengers" else s
         stage = F.when(r.isNotNull(), F.lit(label)).otherwise(stage)
         reason = F.when(r.isNotNull(), r).otherwise(reason)
-    return df.withColumns({STAGE: stage, REASON: reason}).drop(*[_reason_col(s) for s in stages])
+    return df.withColumns({STAGE: stage, REASON: reason}).drop(*[_reason_col(s) for s in _stages_present(df)])
 
 
 def in_period(trips: DataFrame, cfg: PrepareConfig = PrepareConfig()) -> DataFrame:
@@ -251,8 +258,13 @@ class Preparation:
 
     @property
     def raw_rejects(self) -> DataFrame:
-        """Rejects of the raw-schema stages, as delivered."""
-        return self.quarantine.filter(F.col(STAGE) != "derived_range")
+        """Rejects of the raw-schema stages, as delivered.
+
+        Decided by those stages alone, so the weather join and derived
+        features are pruned from the plan.
+        """
+        raw = with_reject_columns(self.tagged, RAW_STAGES)
+        return raw.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
 
     @property
     def derived_rejects(self) -> DataFrame:

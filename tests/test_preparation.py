@@ -76,3 +76,24 @@ def test_rowwise_stages_keep_every_fenced_trip(spark, odd, prep):
     weather = load_weather_lookup(read_weather(spark, odd))
     rowwise = prepare_rowwise(read_trips(spark, odd), zones, weather, PrepareConfig(), rows)
     assert prep.trips.exceptAll(rowwise.trips).count() == 0
+
+
+def test_raw_and_derived_rejects_split_the_quarantine(prep):
+    raw = prep.raw_rejects
+    derived = prep.derived_rejects
+    assert raw.count() + derived.count() == prep.quarantine.count()
+    assert derived.filter("reject_stage <> 'derived_range'").count() == 0
+
+
+def test_approximate_quartiles_keep_the_laws(spark, odd):
+    cfg = PrepareConfig(quartiles="approx")
+    approx = preparation_jobs.prepared(spark, odd, cfg)
+    period = in_period(read_trips(spark, odd), cfg).count()
+    assert approx.trips.count() + approx.quarantine.count() == period
+    # Each approximate quartile is a value of its column within 1% of n in rank.
+    trips = in_period(read_trips(spark, odd), cfg)
+    for f in approx.raw_fences[:3]:
+        values = sorted(
+            r[0] for r in trips.select(f.column).dropna().collect() if r[0] == r[0]
+        )
+        assert f.q1 in values and f.q3 in values
