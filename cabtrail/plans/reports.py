@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from cabtrail import presets as P
 from cabtrail.operators.enrich import sized_for_join
@@ -242,3 +243,37 @@ def lookup_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_work_folder(spark, 'zone_snapshot')}/taxi_zones_csv"
     write_csv_snapshot(zones, path)
     return read_csv_snapshot(spark, path, zones.schema)
+
+
+def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered rows that repeat another row exactly: per file, the repeated rows and extra copies.
+
+    Copies are grouped on every column with partial aggregation first, so a
+    row delivered many times is collapsed inside each task before the shuffle.
+    """
+    trips = read_trips(spark, root)
+    groups = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return groups.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("repeated_rows"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+    )
+
+
+TOP_ZONES = 10
+
+
+def top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The pickup zones with the most prepared trips, with their revenue and rank.
+
+    Trips are counted per zone ID (partial aggregation absorbs a zone holding a
+    large share of trips); only the per-zone totals are ranked.
+    """
+    per_zone = (
+        prepared_trips(spark, root)
+        .groupBy("pickup_borough", "pickup_zone")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fare_total"))
+    )
+    ranked = per_zone.withColumn(
+        "rank", F.rank().over(Window.orderBy(F.desc("trips"), F.asc_nulls_last("pickup_zone"), F.asc("pickup_borough")))
+    )
+    return ranked.filter(F.col("rank") <= TOP_ZONES)

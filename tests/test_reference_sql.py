@@ -43,6 +43,8 @@ CASES = [
     (reports.data_quality_profile, "trip_column_profile"),
     (reports.file_row_counts, "file_row_counts"),
     (reports.zone_name_collisions, "zone_name_collisions"),
+    (reports.duplicate_trip_rows, "duplicate_trip_rows"),
+    (reports.top_pickup_zones, "top_pickup_zones"),
     (reports.lookup_csv_snapshot, "zone_lookup"),
     (reports.load_weather_lookup, "weather_lookup"),
     (reports.weather_gaps, "weather_gaps"),
