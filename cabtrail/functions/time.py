@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,12 @@ def hour_start(ts: str | Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
     )
+
+
+def local_time(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal with the given wall-clock value.
+
+    Built from text, so neither the session nor the process time zone is
+    involved (a Python datetime literal would pass through the local zone).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

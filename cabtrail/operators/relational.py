@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cabtrail.functions.time import local_time
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -25,13 +26,13 @@ def filter_period(df: DataFrame, column: str, start: dt.datetime, end: dt.dateti
     Parquet scan as pushed filters and row groups outside the period are skipped.
     """
     c = F.col(column)
-    return df.filter((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+    return df.filter((c >= local_time(start)) & (c < local_time(end)))
 
 
 def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= column <= hi``, both ends included; NULLs are dropped."""
     c = F.col(column)
-    return df.filter((c >= F.lit(lo).cast("timestamp_ntz")) & (c <= F.lit(hi).cast("timestamp_ntz")))
+    return df.filter((c >= local_time(lo)) & (c <= local_time(hi)))
 
 
 def excluded_borough(column: str, excluded: Sequence[str]):

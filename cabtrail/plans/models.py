@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cabtrail.plans.preparation_jobs import prepared_trips
 from cabtrail.plans.reports import hourly_demand_by_date
 from cabtrail.operators.quantiles import exact_quantiles
+from cabtrail.functions.time import local_time
 
 # Trips before this time train the models; trips from it to the end of the
 # period are predicted.
@@ -27,7 +28,7 @@ TEST_FROM = dt.datetime(2025, 3, 1)
 
 
 def split_by_time(df: DataFrame, column: str, test_from: dt.datetime = TEST_FROM) -> tuple[DataFrame, DataFrame]:
-    cut = F.lit(test_from).cast("timestamp_ntz")
+    cut = local_time(test_from)
     return df.filter(F.col(column) < cut), df.filter(F.col(column) >= cut)
 
 

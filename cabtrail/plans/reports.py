@@ -24,6 +24,7 @@ from cabtrail.session import new_work_folder
 from cabtrail.sources import lookups
 from cabtrail.sources.tables import read_trips, read_weather, read_zones
 from cabtrail.sources.snapshots import read_csv_snapshot, write_csv_snapshot
+from cabtrail.functions.time import local_time
 
 HOURS = range(24)
 WEEKDAYS = range(1, 8)
@@ -200,7 +201,7 @@ def file_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery file: rows, rows in the period, in-period rows missing a required value."""
     trips = read_trips(spark, root)
     c = F.col("tpep_pickup_datetime")
-    inside = (c >= F.lit(P.PERIOD_START).cast("timestamp_ntz")) & (c < F.lit(P.PERIOD_END).cast("timestamp_ntz"))
+    inside = (c >= local_time(P.PERIOD_START)) & (c < local_time(P.PERIOD_END))
     missing = missing_required(trips, P.RAW_REQUIRED).isNotNull()
     return trips.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),

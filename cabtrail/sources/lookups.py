@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.functions.time import hour_of_day, hour_start, parse_local_time, trip_date
+from cabtrail.functions.time import hour_of_day, hour_start, local_time, parse_local_time, trip_date
 from cabtrail.operators.enrich import check_lookup
 from cabtrail.sources.trips import conform
 from cabtrail.schemas import RAW_WEATHER_SCHEMA, ZONE_SCHEMA
@@ -93,8 +93,8 @@ def weather_gaps(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFr
     hours = spark.range(1).select(
         F.explode(
             F.sequence(
-                F.lit(start).cast("timestamp_ntz"),
-                F.lit(end - dt.timedelta(hours=1)).cast("timestamp_ntz"),
+                local_time(start),
+                local_time(end - dt.timedelta(hours=1)),
                 F.expr("INTERVAL 1 HOUR"),
             )
         ).alias("hour")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.functions.time import hour_start
+from cabtrail.functions.time import hour_start, local_time
 from cabtrail.operators.enrich import MAX_BROADCAST_ROWS, check_lookup, sized_for_join
 from cabtrail.plans.prepare import PrepareConfig, prepare_rowwise
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRAFFIC_SCHEMA
@@ -123,7 +123,7 @@ def stream_hourly_pickups(
     )
     c = F.col("tpep_pickup_datetime")
     trips = landing_stream(spark, landing, RAW_TRIP_SCHEMA, pattern, max_files_per_trigger).filter(
-        (c >= F.lit(cfg.period_start).cast("timestamp_ntz")) & (c < F.lit(cfg.period_end).cast("timestamp_ntz"))
+        (c >= local_time(cfg.period_start)) & (c < local_time(cfg.period_end))
     )
     labelled = trips.join(side, trips["PULocationID"] == side["__zone_id"], "left")
     counts = labelled.groupBy(hour_start("tpep_pickup_datetime").alias("hour_start"), "pickup_borough").agg(
