@@ -206,3 +206,16 @@ def test_local_time_forms(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(fx.parse_local_time("t")).collect()]
     assert got == [dt.datetime(2025, 1, 16, 4), dt.datetime(2025, 1, 16, 4), None, None, None, None]
+
+
+def test_period_and_duration_ignore_the_session_time_zone(spark):
+    rows = [(dt.datetime(2025, 3, 9, 1, 55), dt.datetime(2025, 3, 9, 3, 5)), (dt.datetime(2024, 12, 31, 23, 30), dt.datetime(2025, 1, 1, 0, 10))]
+    df = spark.createDataFrame(rows, "s timestamp_ntz, e timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            kept = filter_period(df, "s", dt.datetime(2025, 1, 1), dt.datetime(2025, 4, 1))
+            assert [r[0] for r in kept.select(fx.trip_duration_min("s", "e")).collect()] == [70.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
