@@ -38,7 +38,7 @@ from cabtrail.operators.quality import (
     missing_required,
 )
 from cabtrail.operators.relational import excluded_borough, filter_period, rename_columns
-from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS
+from cabtrail.schemas import ENRICHED_TRIP_COLUMNS
 from cabtrail.sources.trips import conform
 
 STAGE = "reject_stage"
@@ -381,5 +381,3 @@ def write_preparation(prep: Preparation, root: str, partition_by_date: bool = Fa
     prep.fences().coalesce(1).write.mode("overwrite").parquet(out.fences)
     return out
 
-
-RAW_COLUMNS = RAW_TRIP_COLUMNS
