@@ -24,10 +24,11 @@ from cabtrail.plans.prepare import (
     surviving,
     write_preparation,
 )
-from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS
+from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS, RAW_WEATHER_SCHEMA, ZONE_SCHEMA
 from cabtrail.session import new_work_folder
-from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup
+from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup, read_weather_csv, read_zone_csv
 from cabtrail.sources.tables import read_trips, read_weather, read_zones
+from cabtrail.sources.trips import scan_trip_files
 
 DEFAULT = PrepareConfig()
 
@@ -110,3 +111,31 @@ def fare_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
         "fare_amount",
     )
     return heatmap(cells, "day_of_week", "hour_of_day", "fare_amount", "avg", values=range(1, 8))
+
+
+def _read_lookup(spark: SparkSession, path: str, csv_reader, parquet_schema) -> DataFrame:
+    if path.lower().rstrip("/").endswith(".csv"):
+        return csv_reader(spark, path)
+    return spark.read.schema(parquet_schema).parquet(path)
+
+
+def prepare_trip_files(
+    spark: SparkSession,
+    trip_paths: list[str],
+    zone_path: str,
+    weather_path: str,
+    output_root: str,
+    cfg: PrepareConfig = DEFAULT,
+    partition_by_date: bool = False,
+):
+    """Prepare monthly trip files with zone and weather lookups given as paths.
+
+    Lookups may be CSV (with a header) or Parquet.  Writes the enriched trips,
+    the rejects of each stage and the fences under ``output_root`` and returns
+    the written locations with the fences of both passes.
+    """
+    trips = scan_trip_files(spark, trip_paths)
+    zones, zone_rows = checked_zone_lookup(_read_lookup(spark, zone_path, read_zone_csv, ZONE_SCHEMA))
+    weather = load_weather_lookup(_read_lookup(spark, weather_path, read_weather_csv, RAW_WEATHER_SCHEMA))
+    prep = prepare(trips, zones, weather.checkpoint(eager=True), cfg, zone_rows)
+    return write_preparation(prep, output_root, partition_by_date), prep.raw_fences, prep.derived_fences

@@ -105,3 +105,21 @@ def test_preparation_outputs_overwrite_and_round_trip(spark, data_dir):
     raw = spark.read.parquet(out.raw_rejects)
     derived = spark.read.parquet(out.derived_rejects)
     assert raw.count() + derived.count() == prep.quarantine.count()
+
+
+def test_prepare_from_paths_with_csv_lookups(spark, data_dir):
+    from cabtrail.sources.tables import read_weather, read_zones, table_path
+
+    root = os.path.join(data_dir, "sf0.001")
+    work = fresh()
+    zones_csv, weather_csv = f"{work}/zones.csv", f"{work}/weather.csv"
+    keep_spaces = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    read_zones(spark, root).write.options(**keep_spaces).csv(zones_csv)
+    read_weather(spark, root).write.options(**keep_spaces).csv(weather_csv)
+    outputs, raw_fences, derived_fences = preparation_jobs.prepare_trip_files(
+        spark, [table_path(root, "trip_records")], zones_csv, weather_csv, f"{work}/out"
+    )
+    expected = preparation_jobs.prepared_trips(spark, root)
+    written = spark.read.parquet(outputs.trips)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+    assert len(raw_fences) == 11 and len(derived_fences) == 4
