@@ -34,3 +34,24 @@ def test_tip_classifier_is_no_worse_than_the_majority_class(spark, data_dir):
     majority = max(stats["tipped_share"], 1 - stats["tipped_share"])
     assert 0.0 <= stats["low"] <= stats["high"] <= 1.0
     assert stats["accuracy"] >= majority - 0.01
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_rush_hour_classifier_labels_held_out_hours(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    scored = models.rush_hour_classifier(spark, root).cache()
+    demand = models.hourly_demand_by_date(spark, root)
+    held_out = demand.filter(F.col("date") >= F.lit(models.TEST_FROM.date()))
+    assert scored.count() == held_out.count() > 0
+    # Labels follow trip counts: every high-demand hour has more trips than every hour that is not.
+    busy = scored.filter("high_demand = 1").agg(F.min("trips")).first()[0]
+    quiet = scored.filter("high_demand = 0").agg(F.max("trips")).first()[0]
+    assert busy is None or quiet is None or busy > quiet
+    stats = scored.agg(
+        F.avg((F.col("high_demand") == F.col("predicted_high_demand")).cast("double")).alias("accuracy"),
+        F.avg("high_demand").alias("busy_share"),
+        F.min("high_demand_probability").alias("low"),
+        F.max("high_demand_probability").alias("high"),
+    ).first()
+    assert 0.0 <= stats["low"] <= stats["high"] <= 1.0
+    assert stats["accuracy"] >= max(stats["busy_share"], 1 - stats["busy_share"]) - 0.01
