@@ -34,10 +34,17 @@ class WordMemo:
 
     def learn(self, words: set[str]) -> None:
         """Store the value of a space followed by each word; None for words that touch more white space."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         self.after_space.update(dict.fromkeys(words))
-        values = self.encode([" " + w for w in plain])
-        self.after_space.update(zip(plain, values))
+        plain = {w for w in words if w and not w[0].isspace() and not w[-1].isspace()}
+        # Full stops and commas behind a letter or digit are cut from it before merging.  Lower case may end in a
+        # mark, which would stay with them.
+        stems = {w: stem for w in plain if (stem := w.rstrip(".,")) != w and stem[-1:].lower().isalnum()}
+        new = list((plain - stems.keys()) | {stem for stem in stems.values() if self.after_space.get(stem) is None})
+        values = self.encode([" " + w for w in new])
+        self.after_space.update(zip(new, values))
+        tails = list({w[len(stem) :] for w, stem in stems.items()})
+        ends = dict(zip(tails, self.encode(tails)))
+        self.after_space.update((w, self.after_space[stem] + ends[w[len(stem) :]]) for w, stem in stems.items())
         # About 200 bytes go to the objects and the table entry of a word.
         self.size += sum(map(len, words)) + sum(map(len, values)) + 200 * len(words)
 

@@ -9,6 +9,7 @@ Spark writes can hold them.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache, partial
 
@@ -36,11 +37,35 @@ def word_encoder(content: bytes) -> WordMemo:
     kind = id_type(content)
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        """Chunks start with white space or stand alone, so many can be encoded as one text and told apart by offset."""
+        made = []
+        for i in range(0, len(chunks), 2000):
+            part = chunks[i : i + 2000]
+            if not all(c[:1].isspace() for c in part[1:]):
+                each = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                made += [np.array(e.ids, kind).tobytes() for e in each]
+                continue
+            found = tokenizer.encode("".join(part), add_special_tokens=False)
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            cuts = np.searchsorted(starts, np.cumsum([len(c) for c in part]))
+            packed = np.array(found.ids, kind)
+            made += [run.tobytes() for run in np.split(packed, cuts[:-1])]
+        return made
 
     return WordMemo(encode)
 
 
+@lru_cache(maxsize=2)
+def folds_case(content: bytes) -> bool:
+    """Whether the tokenizer lower-cases text itself; capitals then need not be remembered apart."""
+    return '"Lowercase"' in json.dumps(json.loads(content)["normalizer"])
+
+
+def folded(text: str) -> str:
+    """The text with A-Z in lower case, unless that could make a special token such as ``<|end|>`` of it."""
+    return text if "<|" in text else text.encode().lower().decode()
+
+
 @lru_cache(maxsize=2)
 def vocabulary_size(content: bytes) -> int:
     return Tokenizer.from_str(content.decode()).get_vocab_size()
@@ -52,6 +77,7 @@ def id_type(content: bytes) -> str:
 
 def _tokens(content, end_id, ids, texts):
     end = np.array([end_id], id_type(content)).tobytes()
+    texts = list(map(folded, texts)) if folds_case(content) else texts
     return {"doc_id": ids, "ids": [packed + end for packed in word_encoder(content)(texts)]}
 
 
