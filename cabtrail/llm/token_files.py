@@ -36,22 +36,25 @@ def word_encoder(content: bytes) -> WordMemo:
     tokenizer = Tokenizer.from_str(content.decode())
     kind = id_type(content)
 
+    def each(chunks: list[str]) -> list[bytes]:
+        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
     def encode(chunks: list[str]) -> list[bytes]:
-        """Chunks start with white space or stand alone, so many can be encoded as one text and told apart by offset."""
         made = []
         for i in range(0, len(chunks), 2000):
             part = chunks[i : i + 2000]
-            if not all(c[:1].isspace() for c in part[1:]):
-                each = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                made += [np.array(e.ids, kind).tobytes() for e in each]
+            if len(part) < 3 or not apart or any("~" in c for c in part):
+                made += each(part)
                 continue
-            found = tokenizer.encode("".join(part), add_special_tokens=False)
-            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            cuts = np.searchsorted(starts, np.cumsum([len(c) for c in part]))
-            packed = np.array(found.ids, kind)
-            made += [run.tobytes() for run in np.split(packed, cuts[:-1])]
+            # One text for all of them costs less than a text for each.
+            packed = each([" ~ ".join(part)])[0]
+            ends = (len(mark) * np.flatnonzero(np.frombuffer(packed, kind) == np.frombuffer(mark, kind)[0])).tolist()
+            made += [packed[a:b] for a, b in zip([0, *(e + len(mark) for e in ends)], [*ends, len(packed)])]
         return made
 
+    mark, word, both = each([" ~ ", " word", " word ~  word"])
+    # Where white space gives no ids, a sign between spaces has one of its own and keeps its neighbours apart.
+    apart = len(mark) == np.dtype(kind).itemsize and both == word + mark + word
     return WordMemo(encode)
 
 
@@ -178,10 +181,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     lengths = bytes(spark.read.parquet(f"{path}/code").first().code_bits)
     rows = spark.read.schema(FILE_ROW).parquet(f"{path}/tokens")
-    # One row for each part goes through this running sum, not one for each document.
+    # One row for each part goes through this running sum and to every task, not one for each document.
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("parts_before"))
     decoded = map_slices(rows, partial(_decode, lengths), "part int, before long, doc_id long, n_tokens long, token_ids binary")
-    return decoded.join(parts, "part").select(
+    return decoded.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("parts_before") + F.col("before")).alias("start"), "n_tokens", "token_ids"
     )
