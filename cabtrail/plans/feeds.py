@@ -15,7 +15,7 @@ from cabtrail.schemas import TRAFFIC_SCHEMA
 from cabtrail.session import new_work_folder
 from cabtrail.sources import payloads as weather_replies
 from cabtrail.sources import traffic as feed
-from cabtrail.sources.snapshots import read_csv_snapshot, write_csv_snapshot
+from cabtrail.sources.snapshots import SECONDS, read_csv_snapshot, write_csv_snapshot
 from cabtrail.sources.tables import read_payloads, read_traffic
 
 # The traffic readings that matter for the trip period, both ends included.
@@ -33,8 +33,8 @@ def weather_json_to_rows(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_folder(spark, "weather_replies")
     weather_replies.invalid_payloads(payloads).write.mode("overwrite").parquet(f"{folder}/rejects")
     rows = weather_replies.weather_json_to_rows(payloads)
-    write_csv_snapshot(rows, f"{folder}/weather_csv")
-    return read_csv_snapshot(spark, f"{folder}/weather_csv", rows.schema)
+    write_csv_snapshot(rows, f"{folder}/weather_csv", time_format=SECONDS)
+    return read_csv_snapshot(spark, f"{folder}/weather_csv", rows.schema, SECONDS)
 
 
 def traffic_range_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -20,9 +20,11 @@ from cabtrail.plans.prepare import (
     STAGE,
     PrepareConfig,
     clean_raw,
+    outputs_under,
     prepare,
     surviving,
     write_preparation,
+    write_rejects,
 )
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS, RAW_WEATHER_SCHEMA, ZONE_SCHEMA
 from cabtrail.session import new_work_folder
@@ -76,13 +78,16 @@ def prepare_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected in-period row as delivered, with stage and first failed rule."""
+    """Every rejected in-period row as delivered, with stage and first failed rule.
+
+    Only the reject tables are written; a stage that rejects nothing leaves no file.
+    """
     prep = prepared(spark, root)
-    folder = new_work_folder(spark, "trip_quarantine")
-    out = write_preparation(prep, folder)
-    raw = spark.read.parquet(out.raw_rejects).select(*RAW_TRIP_COLUMNS, STAGE, REASON)
-    derived = spark.read.parquet(out.derived_rejects).select(f"{DELIVERED}.*", STAGE, REASON)
-    return raw.unionByName(derived)
+    out = outputs_under(new_work_folder(spark, "trip_quarantine"))
+    write_rejects(prep, out)
+    raw = spark.read.schema(prep.raw_rejects.schema).parquet(out.raw_rejects).select(*RAW_TRIP_COLUMNS, STAGE, REASON)
+    derived = spark.read.schema(prep.derived_rejects.schema).parquet(out.derived_rejects)
+    return raw.unionByName(derived.select(f"{DELIVERED}.*", STAGE, REASON))
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:

@@ -362,6 +362,18 @@ class PreparationOutputs:
     fences: str
 
 
+def outputs_under(root: str) -> PreparationOutputs:
+    return PreparationOutputs(
+        f"{root}/enriched_trips", f"{root}/rejects_raw", f"{root}/rejects_derived", f"{root}/fences"
+    )
+
+
+def write_rejects(prep: Preparation, out: PreparationOutputs) -> None:
+    """Overwrite both reject tables."""
+    prep.raw_rejects.write.mode("overwrite").partitionBy(STAGE).parquet(out.raw_rejects)
+    prep.derived_rejects.write.mode("overwrite").parquet(out.derived_rejects)
+
+
 def write_preparation(prep: Preparation, root: str, partition_by_date: bool = False) -> PreparationOutputs:
     """Overwrite the enriched table, both reject tables and the fences under ``root``.
 
@@ -369,15 +381,12 @@ def write_preparation(prep: Preparation, root: str, partition_by_date: bool = Fa
     broadcast joins only, so a re-scan reads a few Parquet columns, which is
     cheaper at scale than spilling the whole tagged table to executor disks.
     """
-    out = PreparationOutputs(
-        f"{root}/enriched_trips", f"{root}/rejects_raw", f"{root}/rejects_derived", f"{root}/fences"
-    )
+    out = outputs_under(root)
     writer = prep.trips.write.mode("overwrite")
     if partition_by_date:
         writer = writer.partitionBy("date")
     writer.parquet(out.trips)
-    prep.raw_rejects.write.mode("overwrite").partitionBy(STAGE).parquet(out.raw_rejects)
-    prep.derived_rejects.write.mode("overwrite").parquet(out.derived_rejects)
+    write_rejects(prep, out)
     prep.fences().coalesce(1).write.mode("overwrite").parquet(out.fences)
     return out
 

@@ -129,8 +129,10 @@ def write_trips_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Prepared trips written as a Parquet table partitioned by date, read back."""
     trips = prepared_trips(spark, root)
     path = f"{new_work_folder(spark, 'trips_by_date')}/trips"
-    trips.write.mode("overwrite").partitionBy("date").parquet(path)
-    return spark.read.parquet(path).select(*trips.columns)
+    # Rows of a date meet in one task, or a few for a large date, so that each date has few files.
+    by_date = trips.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    by_date.partitionBy("date").parquet(path)
+    return spark.read.schema(trips.schema).parquet(path).select(*trips.columns)
 
 
 def unmatched_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +268,8 @@ TOP_ZONES = 10
 def top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
     """The pickup zones with the most prepared trips, with their revenue and rank.
 
-    Trips are counted per zone ID (partial aggregation absorbs a zone holding a
+    Trips are counted per borough and zone name: prepared trips no longer hold
+    zone IDs, so IDs that share a name count as one zone (partial aggregation absorbs a zone holding a
     large share of trips); only the per-zone totals are ranked.
     """
     per_zone = (

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabtrail.functions.time import hour_of_day, hour_start, local_time, parse_local_time, trip_date
 from cabtrail.operators.enrich import check_lookup
@@ -28,14 +29,28 @@ def load_zone_lookup(zones: DataFrame) -> DataFrame:
     return checked_zone_lookup(zones)[0]
 
 
+def read_csv_by_name(spark, path: str, schema: T.StructType) -> DataFrame:
+    """The declared columns of CSV files with a header, found by name in any order; others are left out.
+
+    Columns that the files lack, and values that aren't of the declared type, are NULL.
+    """
+    text = spark.read.option("header", True).csv(path)
+    return text.select(
+        [
+            (F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_zone_csv(spark, path: str) -> DataFrame:
-    """A zone lookup stored as CSV with a header, in declared types (no inference pass)."""
-    return spark.read.schema(ZONE_SCHEMA).option("header", True).csv(path)
+    """A zone lookup stored as CSV with a header, in declared types."""
+    return read_csv_by_name(spark, path, ZONE_SCHEMA)
 
 
 def read_weather_csv(spark, path: str) -> DataFrame:
     """Hourly weather stored as CSV with a header; the time stays text until parsed."""
-    return spark.read.schema(RAW_WEATHER_SCHEMA).option("header", True).csv(path)
+    return read_csv_by_name(spark, path, RAW_WEATHER_SCHEMA)
 
 
 def weather_times(raw: DataFrame) -> DataFrame:

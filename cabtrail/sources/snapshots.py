@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
+MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+SECONDS = "yyyy-MM-dd HH:mm:ss"
 
 _WRITE = {
     "header": "true",
@@ -30,13 +32,15 @@ _READ = {
 }
 
 
-def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = False, time_format: str = MICROSECONDS) -> str:
     """Replace the CSV folder at ``path`` with the table's rows."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_WRITE).csv(path)
+    out.write.mode("overwrite").options(**_WRITE, timestampNTZFormat=time_format).csv(path)
     return path
 
 
-def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_snapshot(
+    spark: SparkSession, path: str, schema: T.StructType, time_format: str = MICROSECONDS
+) -> DataFrame:
     """Read a snapshot back with its declared schema."""
-    return spark.read.schema(schema).options(**_READ).csv(path)
+    return spark.read.schema(schema).options(**_READ, timestampNTZFormat=time_format).csv(path)

@@ -12,6 +12,8 @@ from cabtrail.operators.relational import filter_between
 from cabtrail.sources.trips import conform
 from cabtrail.schemas import TRAFFIC_SCHEMA
 
+SENSOR_FAULT = -101
+
 
 def traffic_range_extract(traffic: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Readings with ``lo <= data_as_of <= hi``, every column passed through.
@@ -40,7 +42,7 @@ def link_hourly_speed(readings: DataFrame) -> DataFrame:
     return once.groupBy("link_id", "hour_start").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("speed").alias("avg_speed"),
-        F.count_if(F.col("status") == -101).alias("faults"),
+        F.count_if(F.col("status") == SENSOR_FAULT).alias("faults"),
     )
 
 
@@ -51,10 +53,10 @@ def with_reading_hour(readings: DataFrame) -> DataFrame:
 def area_hourly_speed(readings: DataFrame) -> DataFrame:
     """Mean speed and distinct readings per borough and hour of the feed.
 
-    Copies (same ``reading_id``) count once.  The result has one row per
+    Copies (same ``reading_id``) count once, readings of a faulty sensor not at all.  The result has one row per
     borough and hour, so its size follows the period, not the traffic volume.
     """
-    keyed = readings.filter(F.col("borough").isNotNull()).select(
+    keyed = readings.filter(F.col("borough").isNotNull() & (F.col("status") != SENSOR_FAULT)).select(
         "borough", hour_start("data_as_of").alias("hour_start"), "reading_id", "speed"
     )
     once = keyed.groupBy("borough", "hour_start", "reading_id").agg(F.max("speed").alias("speed"))

@@ -10,9 +10,10 @@ from cabtrail.operators.heatmap import heatmap, write_heatmap_csv
 from cabtrail.plans.prepare import write_preparation
 from cabtrail.plans import preparation_jobs
 from cabtrail.schemas import RAW_TRIP_SCHEMA, WEATHER_PAYLOAD_SCHEMA, ZONE_SCHEMA
-from cabtrail.sources.lookups import load_weather_lookup, unreadable_weather_rows, weather_gaps
+from cabtrail.sources.lookups import load_weather_lookup, read_weather_csv, read_zone_csv, unreadable_weather_rows, weather_gaps
 from cabtrail.sources.payloads import invalid_payloads, weather_json_to_rows
-from cabtrail.sources.snapshots import read_csv_snapshot, write_csv_snapshot
+from cabtrail.sources.snapshots import SECONDS, read_csv_snapshot, write_csv_snapshot
+from cabtrail.sources.traffic import area_hourly_speed
 from cabtrail.sources.trips import scan_trip_files, union_by_name
 
 
@@ -123,3 +124,35 @@ def test_prepare_from_paths_with_csv_lookups(spark, data_dir):
     written = spark.read.parquet(outputs.trips)
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
     assert len(raw_fences) == 11 and len(derived_fences) == 4
+
+
+def test_lookup_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("Zone,extra,Borough,LocationID\nHill,x,North,7\nLake,y,South,none\n")
+    found = read_zone_csv(spark, f"file://{tmp_path}/zones.csv").collect()
+    assert [(r.LocationID, r.Borough, r.Zone, r.service_zone) for r in found] == [(7, "North", "Hill", None), (None, "South", "Lake", None)]
+
+
+def test_reply_rows_serve_as_a_weather_lookup(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1, 5), 2.5, 0.0, 9.0)],
+        "payload_id long, time timestamp_ntz, temperature double, precipitation double, windspeed double",
+    )
+    write_csv_snapshot(rows, f"file://{tmp_path}/weather", time_format=SECONDS)
+    found = load_weather_lookup(read_weather_csv(spark, f"file://{tmp_path}/weather")).collect()
+    assert [(r.hour_of_day, r.temperature, r.windspeed) for r in found] == [(5, 2.5, 9.0)]
+
+
+def test_snapshots_keep_microseconds(spark, tmp_path):
+    rows = spark.createDataFrame([(dt.datetime(2025, 1, 1, 5, 0, 0, 123456),)], "at timestamp_ntz")
+    write_csv_snapshot(rows, f"file://{tmp_path}/times")
+    assert read_csv_snapshot(spark, f"file://{tmp_path}/times", rows.schema).collect() == rows.collect()
+
+
+def test_faulty_sensors_are_no_road_speed(spark):
+    at = dt.datetime(2025, 1, 1, 5, 10)
+    readings = spark.createDataFrame(
+        [(1, "North", at, 30.0, 0), (1, "North", at, 30.0, 0), (2, "North", at, 0.0, -101)],
+        "reading_id long, borough string, data_as_of timestamp_ntz, speed double, status int",
+    )
+    row = area_hourly_speed(readings).first()
+    assert (row.area_speed, row.area_readings) == (30.0, 1)

@@ -1,7 +1,10 @@
 """Incremental jobs over small landing folders built by the tests."""
 
 import datetime as dt
+import glob
+import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -76,3 +79,15 @@ def test_hourly_pickups_count_late_deliveries(spark):
     rows = [tuple(r) for r in again.collect()]
     assert rows == [(dt.datetime(2025, 1, 31, 23), "Alder Point", 3)]
     assert out.count() == 1
+
+
+def test_files_with_old_time_stamps_are_loaded(spark):
+    root = fresh()
+    landing, target, ckpt = f"{root}/landing", f"{root}/target", f"{root}/ckpt"
+    land(trip_rows(spark, 2, [dt.datetime(2025, 2, 3, 9)], "trips_2025-02_s000.parquet"), f"{landing}/feb")
+    assert jobs.ingest_new_files(spark, landing, target, ckpt).count() == 1
+    land(trip_rows(spark, 1, [dt.datetime(2025, 1, 5, 8)], "trips_2025-01_s000.parquet"), f"{landing}/jan")
+    month_ago = time.time() - 30 * 24 * 3600
+    for path in glob.glob(f"{landing}/jan/*.parquet"):
+        os.utime(path, (month_ago, month_ago))
+    assert jobs.ingest_new_files(spark, landing, target, ckpt).count() == 2
