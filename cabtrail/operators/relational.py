@@ -41,6 +41,11 @@ def excluded_borough(column: str, excluded: Sequence[str]):
     return c.isNull() | c.isin(*excluded)
 
 
+def excluded_borough_reason(columns: Sequence[str], excluded: Sequence[str]):
+    """The first of ``columns`` whose borough is NULL or excluded, else NULL."""
+    return F.coalesce(*[F.when(excluded_borough(c, excluded), F.lit(c)) for c in columns])
+
+
 def filter_excluded_boroughs(
     df: DataFrame, columns: Sequence[str], excluded: Sequence[str]
 ) -> DataFrame:

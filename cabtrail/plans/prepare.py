@@ -37,7 +37,7 @@ from cabtrail.operators.quality import (
     fit_fences,
     missing_required,
 )
-from cabtrail.operators.relational import excluded_borough, filter_period, rename_columns
+from cabtrail.operators.relational import excluded_borough_reason, filter_period, rename_columns
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS
 from cabtrail.sources.trips import conform
 
@@ -151,10 +151,7 @@ def enrich_zones(tagged: DataFrame, zones: DataFrame, cfg: PrepareConfig, zone_r
         cfg.max_broadcast_rows,
         zone_rows,
     )
-    reason = F.when(excluded_borough("pickup_borough", cfg.excluded_boroughs), F.lit("pickup_borough")).when(
-        excluded_borough("dropoff_borough", cfg.excluded_boroughs), F.lit("dropoff_borough")
-    )
-    return reject(out, "zone", reason)
+    return reject(out, "zone", excluded_borough_reason(P.TRIP_BOROUGHS, cfg.excluded_boroughs))
 
 
 def add_time_features(df: DataFrame) -> DataFrame:

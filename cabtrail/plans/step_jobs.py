@@ -7,14 +7,16 @@ filter, the null and fence rules, the lookups and the feature builders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabtrail import presets as P
 from cabtrail import functions as fx
 from cabtrail.operators import quality as Q
 from cabtrail.operators.heatmap import heatmap, write_heatmap_csv
 from cabtrail.operators.quantiles import quantiles
-from cabtrail.operators.relational import filter_excluded_boroughs, filter_period, rename_columns
+from cabtrail.operators.relational import excluded_borough_reason, filter_excluded_boroughs, filter_period, rename_columns
 from cabtrail.plans.prepare import (
+    REASON,
     PrepareConfig,
     add_model_features,
     add_time_features,
@@ -114,9 +116,11 @@ def label_trip_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled trips minus those with an excluded or missing borough."""
+    """Labelled trips minus those with an excluded or missing borough, which are written to a quarantine table."""
     labelled = label_trip_zones(spark, root)
-    return filter_excluded_boroughs(labelled, ["pickup_borough", "dropoff_borough"], P.EXCLUDED_BOROUGHS)
+    rejects = labelled.withColumn(REASON, excluded_borough_reason(P.TRIP_BOROUGHS, P.EXCLUDED_BOROUGHS))
+    rejects.where(F.col(REASON).isNotNull()).write.parquet(f"{new_work_folder(spark, 'enrich_locations')}/rejects")
+    return filter_excluded_boroughs(labelled, P.TRIP_BOROUGHS, P.EXCLUDED_BOROUGHS)
 
 
 def time_features(spark: SparkSession, root: str) -> DataFrame:

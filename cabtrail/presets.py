@@ -90,6 +90,8 @@ DERIVED_RULES = [
 
 IQR_MULTIPLIER = 1.5
 
+# Where a trip's zone labels put the boroughs of its ends.
+TRIP_BOROUGHS = ["pickup_borough", "dropoff_borough"]
 # Boroughs that put a trip outside the service area (exact text).
 EXCLUDED_BOROUGHS = ["Unknown", "N/A", "EWR"]
 

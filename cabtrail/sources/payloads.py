@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabtrail.functions.time import parse_local_time
 from cabtrail.schemas import WEATHER_REPLY_SCHEMA
@@ -17,8 +18,14 @@ ARRAYS = ["time", "temperature_2m", "precipitation", "windspeed_10m"]
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn(
-        "reply", F.from_json("payload", WEATHER_REPLY_SCHEMA, {"mode": "PERMISSIVE"})
+    """Add ``reply``, NULL unless the payload is one JSON object and nothing else.
+
+    The parser stops at the end of an object.  In an outer object, text behind the reply hides what follows it.
+    """
+    outer = F.concat(F.lit('{"reply":'), F.col("payload"), F.lit(',"whole":true}'))
+    schema = T.StructType([T.StructField("reply", WEATHER_REPLY_SCHEMA), T.StructField("whole", T.BooleanType())])
+    return payloads.withColumn("parsed", F.from_json(outer, schema, {"mode": "PERMISSIVE"})).withColumn(
+        "reply", F.when(F.col("parsed.whole"), F.col("parsed.reply"))
     )
 
 

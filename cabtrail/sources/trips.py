@@ -22,21 +22,40 @@ def conform(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
     )
 
 
+def stored_schema(delivered: T.StructType, schema: T.StructType) -> T.StructType:
+    """The declared columns with the types that a delivery stores them in.
+
+    A column it lacks keeps its declared type and reads as NULL.  One that
+    it names in another case is left out, because Spark would take it for the declared one.
+    """
+    types = {f.name: f.dataType for f in delivered.fields}
+    any_case = {name.lower() for name in types}
+    return T.StructType(
+        [
+            T.StructField(f.name, types.get(f.name, f.dataType))
+            for f in schema.fields
+            if f.name in types or f.name.lower() not in any_case
+        ]
+    )
+
+
 def scan_trip_files(
     spark: SparkSession, paths: Sequence[str], schema: T.StructType = RAW_TRIP_SCHEMA
 ) -> DataFrame:
     """Read delivery files whose schemas drift, combined by column name.
 
-    One scan with the declared schema reads every file: a column a file lacks
-    is NULL in its rows, an integer column is widened to the declared double,
-    and no row is dropped or merged.  One scan (rather than a union per file)
-    keeps the plan flat for thousands of files and lets filters on the result
-    reach every file's row groups.
+    Each path is one delivery, a file or a folder of files alike.  A column it lacks is NULL in its
+    rows, names match exactly, other types are cast to the declared ones, and
+    no row is dropped or merged.  Deliveries that store the declared columns in the
+    same types share a scan, so the plan stays flat for thousands of files
+    and filters on the result reach every file's row groups.
     """
-    paths = list(paths)
-    if not paths:
+    deliveries: dict[T.StructType, list[str]] = {}
+    for path in paths:
+        deliveries.setdefault(stored_schema(spark.read.parquet(path).schema, schema), []).append(path)
+    if not deliveries:
         raise ValueError("no trip files to read")
-    return spark.read.schema(schema).parquet(*paths)
+    return union_by_name([conform(spark.read.schema(s).parquet(*own), schema) for s, own in deliveries.items()])
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:

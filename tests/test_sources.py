@@ -34,6 +34,27 @@ def test_scan_unions_drifting_files_by_name(spark):
         scan_trip_files(spark, [])
 
 
+def test_scan_reads_drifting_types_and_exact_names(spark):
+    root = fresh()
+    spark.createDataFrame([(1, 2, 3.0)], "VendorID int, fare_amount bigint, passenger_count double").write.parquet(f"{root}/a")
+    spark.createDataFrame([(2, 2.5, 4)], "VendorID int, fare_amount double, passenger_count bigint").write.parquet(f"{root}/b")
+    spark.createDataFrame([(3, 9.0)], "VendorID int, FARE_AMOUNT double").write.parquet(f"{root}/c")
+    out = scan_trip_files(spark, [f"{root}/a", f"{root}/b", f"{root}/c"])
+    assert out.schema.simpleString() == RAW_TRIP_SCHEMA.simpleString()
+    rows = sorted((r.VendorID, r.fare_amount, r.passenger_count) for r in out.collect())
+    assert rows == [(1, 2.0, 3), (2, 2.5, 4), (3, None, None)]
+
+
+def test_weather_replies_with_text_around_the_object_are_invalid(spark):
+    # Made-up replies: one whole, the others with something behind the object.
+    good = '{"hourly": {"time": ["2025-01-01T00:00"], "temperature_2m": [1.5], "precipitation": [0], "windspeed_10m": [3]}}'
+    t = dt.datetime(2025, 1, 1)
+    replies = [good, good + " stray", good + "," + good, good + "]", " " + good + "\n", "", "7"]
+    df = spark.createDataFrame([(i, t, 40.7, -74.0, r) for i, r in enumerate(replies)], WEATHER_PAYLOAD_SCHEMA)
+    assert sorted(r.payload_id for r in weather_json_to_rows(df).collect()) == [0, 4]
+    assert sorted(r.payload_id for r in invalid_payloads(df).collect()) == [1, 2, 3, 5, 6]
+
+
 def test_union_by_name_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "a int, b string")
     b = spark.createDataFrame([("y", 1), ("y", 1)], "c string, a int")
