@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from functools import lru_cache, partial
 from zlib import crc32
 
@@ -36,6 +35,8 @@ LIMITS = {
 # bad text, which may trip a single heuristic, from being taken for good text that the heuristic is wrong about.
 RIGHT_ON_GOOD = 0.998
 DIMENSIONS = 1024
+# Shares from 0 to 1, whose ranges are tenths; those of the others double in size.
+TENTHS = {"dup_lines", "repeat_words", "capitals"}
 # Documents that the scorer is trained on, about.
 TRAIN_ROWS = 6000
 
@@ -47,20 +48,43 @@ def votes(shares: list[float], n_words: int) -> str:
     return "".join(ask(name, *limits) if n_words else NONE for name, limits in LIMITS.items())
 
 
-@lru_cache(maxsize=200_000)
-def shape_feature(word: str) -> int:
-    """Hashed shape of a word: letters and digits by kind, runs as one, other characters as they are."""
-    shape = re.sub(r"[0-9]+", "0", re.sub(r"[^\W\d_a-z]*[A-Z][^\W\d_a-z]*", "A", word[:40]))
-    return crc32(re.sub(r"[^\W\d_A]+", "a", shape).encode()) % DIMENSIONS
+def shape(word: str) -> str:
+    """Letters and digits by kind, runs as one; other characters as they are."""
+    stem = word.rstrip(".,")
+    if stem.isalpha() and stem.islower():
+        return "a" + word[len(stem) :]  # what the general way gives for most words
+    digits_as_one = re.sub(r"[0-9]+", "0", word)
+    return re.sub(r"[^\W\d_A]+", "a", re.sub(r"[^\W\d_a-z]*[A-Z][^\W\d_a-z]*", "A", digits_as_one))
 
 
-def features(text: str, shares: list[float]) -> dict[int, float]:
+class Shapes(dict):
+    """Hashed shapes of words, remembered for a bounded number of words."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        found = crc32(shape(word[:40]).encode()) % DIMENSIONS
+        if len(word) < 40:
+            self[word] = found
+        return found
+
+
+shape_feature = Shapes().__getitem__
+
+
+@lru_cache(maxsize=10_000)
+def range_feature(name: str, part: int) -> int:
+    return crc32(f"{name} {part}".encode()) % DIMENSIONS
+
+
+def features(text: str, shares: list[float]) -> np.ndarray:
     """Shares of word shapes, and one feature for the range that each statistic lies in."""
     words = text.split()
-    found = {f: n / len(words) for f, n in Counter(map(shape_feature, words)).items()}
+    shapes = np.fromiter(map(shape_feature, words), np.int64, len(words))
+    found = np.bincount(shapes, minlength=DIMENSIONS) / max(1, len(words))
     for name, value in zip(SHARES, shares):
-        at = crc32(f"{name} {min(9, int(10 * value)) if name in ('dup_lines', 'repeat_words', 'capitals') else int(math.log2(1 + value))}".encode()) % DIMENSIONS
-        found[at] = found.get(at, 0) + 1
+        part = min(9, int(10 * value)) if name in TENTHS else int(math.log2(1 + value))
+        found[range_feature(name, part)] += 1
     return found
 
 
@@ -74,8 +98,8 @@ def _features(ids, texts):
     made = [features(t, s.shares()) for t, s in zip(texts, found)]
     return {
         "votes": [votes(s.shares(), s.n_words) for s in found],
-        "at": [list(m) for m in made],
-        "value": [list(m.values()) for m in made],
+        "at": [m.nonzero()[0] for m in made],
+        "value": [m[m > 0] for m in made],
     }
 
 
@@ -114,7 +138,7 @@ def _score(weights, ids, texts):
     found = [text_statistics(t) for t in texts]
     scores = []
     for text, s in zip(texts, found):
-        total = weights[-1] + sum(weights[f] * v for f, v in features(text, s.shares()).items())
+        total = float(weights[-1] + weights[:-1] @ features(text, s.shares()))
         scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, total)))) if s.n_words else 0.0)
     return {"doc_id": ids, "votes": [votes(s.shares(), s.n_words) for s in found], "score": scores}
 
@@ -138,7 +162,7 @@ def weak_quality(docs: DataFrame) -> DataFrame:
     for i, row in enumerate(rows):
         x[i, row["at"]] = row["value"]
     weights = train_scorer(x, np.array([likely[r.votes] for r in rows], np.float32)) if rows else np.zeros(DIMENSIONS + 1)
-    scored = map_slices(texts, partial(_score, weights.tolist()), "doc_id long, votes string, score double")
+    scored = map_slices(texts, partial(_score, weights), "doc_id long, votes string, score double")
     if not likely:
         return scored.select("doc_id", "votes", F.lit(0.0).alias("likelihood"), "score")
     known = F.create_map(*[F.lit(x) for pair in sorted(likely.items()) for x in pair])
