@@ -72,11 +72,8 @@ class PrefixCounts:
 
         Both tokens are undone merge by merge, latest first.  Wherever the
         parts that touch could merge earlier than the merge just undone,
-        merging would have crossed the border.
+        merging would have crossed the border.  Answers are remembered in ``apart``.
         """
-        known = self.apart.get((left, right))
-        if known is not None:
-            return known
         a, b, before, apart = left, right, len(self.merged), True
         while True:
             if self.merged.get((a, b), before) < before:
@@ -98,14 +95,20 @@ class PrefixCounts:
     def token(self, token: str) -> list[int]:
         """Counts after each character of one pre-token."""
         data = token.encode()
-        counts, last = [0], [-1]
+        counts, last, done, known = [0], [-1], 0, self.apart.get
         for end, (length, found) in self.endings.iter(data.decode("latin-1")):
             # Tokens that end at the same byte come longest first; one of them fits.
-            if end == len(last) - 1:
+            if end == done:
                 start = end + 1 - length
-                if start == 0 or self.stays_apart(last[start], found):
-                    last.append(found)
-                    counts.append(counts[start] + 1)
+                if start:
+                    apart = known((last[start], found))
+                    if apart is None:
+                        apart = self.stays_apart(last[start], found)
+                    if not apart:
+                        continue
+                last.append(found)
+                counts.append(counts[start] + 1)
+                done += 1
         if len(data) == len(token):
             return counts[1:]
         return [counts[end] for end in accumulate(len(c.encode()) for c in token)]
