@@ -1,8 +1,8 @@
 """Wide heatmaps: one row per y value, one column per x value.
 
-Cells are built with conditional aggregates in a single grouped aggregation,
-so the plan has one shuffle of partial aggregates (one row per y value per
-input partition), never of the input rows.  A pair with no rows is NULL for
+Rows are aggregated by (y, x) pair first; only these few cells are then laid out
+side by side, so the cost of a row doesn't grow with the number of columns.
+Both shuffles carry aggregates, never input rows.  A pair with no rows is NULL for
 every aggregate, count included; a pair whose values are all NULL counts 0.
 """
 
@@ -55,15 +55,12 @@ def heatmap(
     if agg not in AGGREGATES:
         raise ValueError(f"unknown aggregate {agg!r}; use one of {', '.join(AGGREGATES)}")
     xs = list(values) if values is not None else pivot_values(df, x)
-    xc, vc = F.col(x), F.col(value)
-    cells = []
+    pairs = df.groupBy(F.col(y).alias("__y"), F.col(x).alias("x")).agg(_agg(agg, F.col(value)).alias("cell"))
+    wide = []
     for v in xs:
-        hit = xc.isNull() if v is None else xc == F.lit(v)
-        cell = _agg(agg, F.when(hit, vc))
-        if agg == "count":
-            cell = F.when(F.count_if(hit) > 0, cell)
-        cells.append(cell.alias(column_name(v)))
-    return df.groupBy(y).agg(*cells)
+        hit = F.col("x").isNull() if v is None else F.col("x") == F.lit(v)
+        wide.append(F.max(F.when(hit, F.col("cell"))).alias(column_name(v)))
+    return pairs.groupBy("__y").agg(*wide).withColumnRenamed("__y", y)
 
 
 def heatmap_path(root: str, x: str, y: str, value: str, agg: str) -> str:
@@ -74,5 +71,6 @@ def heatmap_path(root: str, x: str, y: str, value: str, agg: str) -> str:
 def write_heatmap_csv(table: DataFrame, root: str, x: str, y: str, value: str, agg: str) -> str:
     """Overwrite the heatmap as a CSV folder with a header line; return its path."""
     path = heatmap_path(root, x, y, value, agg)
-    table.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.repartition(1).write.mode("overwrite").options(**exact).csv(path)
     return path

@@ -9,6 +9,7 @@ no quartiles (no non-NULL values); with no rule left every row is kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -50,12 +51,11 @@ class Fence:
         NULL for a NULL value; NaN compares above every number and fails.
         """
         v = self._value()
-        cond = (v >= F.lit(self.lower)) & (v <= F.lit(self.upper))
-        if self.min_bound is not None:
-            cond = cond & (v >= F.lit(float(self.min_bound)))
-        if self.max_bound is not None:
-            cond = cond & (v <= F.lit(float(self.max_bound)))
-        return cond
+        lowest = self.lower if self.min_bound is None else max(self.lower, float(self.min_bound))
+        highest = self.upper if self.max_bound is None else min(self.upper, float(self.max_bound))
+        if lowest == highest:
+            return v == F.lit(lowest)
+        return (v >= F.lit(lowest)) & (v <= F.lit(highest))
 
     def fails(self) -> Column:
         """True when the value is outside, or NULL: the complement of ``inside``."""
@@ -98,6 +98,14 @@ def _is_missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
+def has_required(df: DataFrame, columns: Sequence[str]) -> Column:
+    """True when no listed column that exists is NULL or NaN."""
+    keep = F.lit(True)
+    for c in present(df, columns):
+        keep = keep & ~_is_missing(df, c)
+    return keep
+
+
 def missing_required(df: DataFrame, columns: Sequence[str], nan_is_missing: bool = True) -> Column | None:
     """The name of the first listed column that is NULL (or NaN), else NULL."""
     cols = present(df, columns)
@@ -109,8 +117,7 @@ def missing_required(df: DataFrame, columns: Sequence[str], nan_is_missing: bool
 
 def drop_missing_required(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with NULL or NaN in any listed column that exists."""
-    reason = missing_required(df, columns)
-    return df if reason is None else df.filter(reason.isNull())
+    return df.filter(has_required(df, columns))
 
 
 def missing_required_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -149,11 +156,17 @@ def fit_fences(
     multiplier: float = 1.5,
     mode: str = "exact",
     accuracy: int | None = None,
+    zero_iqr: str = "fence",
 ) -> list[Fence]:
     """Quartiles of every applicable rule column in one computation, then fences.
 
     Rules on absent columns, or on columns whose quartiles are NULL, are left out.
+    A range of zero leaves only the quartile itself inside the fences, which
+    rejects every trip with a fee that most trips don't pay; ``zero_iqr="skip"``
+    then applies the rule's own bounds alone.
     """
+    if zero_iqr not in ("fence", "skip"):
+        raise ValueError(f"unknown zero_iqr {zero_iqr!r}; use 'fence' or 'skip'")
     have = set(df.columns)
     usable = [r for r in rules if r.column in have]
     q = quantiles(df, [r.column for r in usable], (0.25, 0.75), mode=mode, accuracy=accuracy)
@@ -163,9 +176,8 @@ def fit_fences(
         if q1 is None or q3 is None:
             continue
         iqr = q3 - q1
-        fences.append(
-            Fence(r.column, q1, q3, iqr, q1 - multiplier * iqr, q3 + multiplier * iqr, r.min, r.max)
-        )
+        reach = math.inf if iqr == 0 and zero_iqr == "skip" else multiplier * iqr
+        fences.append(Fence(r.column, q1, q3, iqr, q1 - reach, q3 + reach, r.min, r.max))
     return fences
 
 
@@ -191,14 +203,17 @@ def fences_frame(spark: SparkSession, fences: Sequence[Fence]) -> DataFrame:
     return spark.createDataFrame(rows, FENCE_SCHEMA)
 
 
+def inside_all(fences: Sequence[Fence]) -> Column:
+    """True when the row is inside every fence and bound; false or NULL otherwise."""
+    keep = F.lit(True)
+    for f in fences:
+        keep = keep & f.inside()
+    return keep
+
+
 def iqr_inliers(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """Rows inside every fence and bound; a NULL value fails."""
-    if not fences:
-        return df
-    keep = fences[0].inside()
-    for f in fences[1:]:
-        keep = keep & f.inside()
-    return df.filter(F.coalesce(keep, F.lit(False)))
+    return df.filter(inside_all(fences))
 
 
 def iqr_outliers(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:

@@ -1,19 +1,13 @@
-"""Quartiles of many columns: a bounded-memory sketch, or exact by refinement.
+"""Quartiles of many columns: a bounded-memory sketch, or exact by counting buckets.
 
 Both modes ignore NULL and NaN and count repeated values.  The exact mode
 returns the value at rank ``ceil(p * n)`` of the ascending values, with no
-interpolation, and never gathers a column in one place:
-
-* a first pass counts each column and estimates its distinct values;
-* a column (or a bracket of it) with at most ``distinct_limit`` distinct
-  values is finished by Spark's exact ``percentile_disc``, whose buffer holds
-  one count per distinct value, so its memory is bounded by that limit;
-* a wider column is bracketed around the target rank by a Greenwald-Khanna
-  sketch (``percentile_approx``), the rows below and inside the bracket are
-  counted exactly, and the bracket is narrowed again until it is small.
-
-Every pass is one global aggregate with partial aggregation, so the work is
-spread over all tasks and only a few numbers per column reach the Spark driver.
+interpolation.  It counts the rows of every (column, bucket) with an ordinary
+grouped aggregate, keeps the bucket that holds the rank and divides it again,
+until the bucket's least and greatest value are the same.  Buckets are counted
+inside each task before the shuffle and spread over all reducers, so no task
+holds a column's values, and a few thousand counts per column reach the Spark
+driver, however long the table is.
 """
 
 from __future__ import annotations
@@ -21,16 +15,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 1000
-EXACT_ACCURACY = 10000
-# Exact finishing keeps one count per distinct value: about 50 bytes each,
-# so a 200,000-value bracket costs about 10 MB per column and task.
-DISTINCT_LIMIT = 200_000
-DISTINCT_RSD = 0.05
-DISTINCT_MARGIN = 1.25
+# Buckets to each doubling of a value in the first pass, and within a bucket in later ones.
+PER_DOUBLING = 8
+WITHIN_BUCKET = 4096
+# Doubles lie between 2^-1074 and 2^1024; infinity gets a bucket of its own.
+LEAST_POWER, BEYOND_POWERS = -1075, 1025
 
 
 def _clean(c: str) -> Column:
@@ -59,135 +52,75 @@ def approx_quantiles(
     return out
 
 
-class _Target:
-    """One (column, probability) whose value at rank ``k`` is being located.
+def _size_bucket(v: Column) -> Column:
+    """A bucket by sign and order of magnitude, ascending with the value; zero is bucket 0."""
+    power = F.least(F.log2(F.abs(v)), F.lit(float(BEYOND_POWERS)))
+    size = F.floor(power * PER_DOUBLING) - LEAST_POWER * PER_DOUBLING + 1
+    return F.when(v == 0, F.lit(0).cast("long")).when(v > 0, size).when(v < 0, -size)
 
-    ``below`` and ``inside`` are exact counts of the values under and within
-    the bracket ``[lo, hi]`` (an open end is None); ``distinct`` bounds the
-    distinct values inside it.
-    """
-
-    def __init__(self, col: str, idx: int, p: float, n: int, distinct: int):
-        self.col, self.idx, self.p, self.n = col, idx, p, n
-        self.k = max(1, math.ceil(p * n)) if n else 0
-        self.lo = self.hi = None
-        self.below, self.inside, self.distinct = 0, n, distinct
-        self.counted = True
-        self.value = None
-        self.done = n == 0
-
-    def column(self) -> Column:
-        return F.col(f"v{self.idx}")
-
-    def in_bracket(self) -> Column:
-        v = self.column()
-        cond = v.isNotNull()
-        if self.lo is not None:
-            cond = cond & (v >= F.lit(self.lo))
-        if self.hi is not None:
-            cond = cond & (v <= F.lit(self.hi))
-        return cond
 
-    def bracketed(self) -> Column:
-        return F.when(self.in_bracket(), self.column())
+def _inner_bucket(v: Column, low: float, high: float) -> Column:
+    """Equal parts of the range from ``low`` to ``high``; its ends fall into different ones."""
+    part = (v - F.lit(low)) / F.lit(high - low)
+    return F.when((v >= F.lit(low)) & (v <= F.lit(high)), F.floor(part * WITHIN_BUCKET))
 
-    def rank_in_bracket(self) -> int:
-        return self.k - self.below
 
-    def restart(self) -> None:
-        """The sketch missed the rank: search the whole column again."""
-        self.lo = self.hi = None
-        self.below, self.inside, self.distinct = 0, self.n, self.n
-        self.counted = True
-
-
-def _estimate(distinct: int) -> int:
-    return math.ceil(DISTINCT_MARGIN * distinct) + 2
+def _count_buckets(values: DataFrame, wanted: Sequence[tuple[str, Column]]) -> list[list[Row]]:
+    """For each (column, its bucket) the non-empty buckets, ascending: rows ``n``, least and greatest value."""
+    entries = [
+        F.struct(F.lit(i).alias("search"), bucket.alias("bucket"), F.col(c).alias("value"))
+        for i, (c, bucket) in enumerate(wanted)
+    ]
+    counted = (
+        values.select(F.inline(F.array(*entries)))
+        .filter(F.col("bucket").isNotNull())
+        .groupBy("search", "bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    found: list[list[Row]] = [[] for _ in wanted]
+    for row in sorted(counted.collect(), key=lambda r: (r["search"], r["bucket"])):
+        found[row["search"]].append(row)
+    return found
+
+
+def _holder(buckets: Sequence[Row], rank: int) -> tuple[Row, int]:
+    """The bucket that holds the value at ``rank``, and the value's rank inside it."""
+    for bucket in buckets:
+        if rank <= bucket["n"]:
+            return bucket, rank
+        rank -= bucket["n"]
+    raise RuntimeError("the input changed between two passes over it")
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = EXACT_ACCURACY,
-    distinct_limit: int = DISTINCT_LIMIT,
-    max_levels: int = 16,
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """``{column: [value at rank ceil(p*n) per p]}``, exactly.
 
-    Columns with at most ``distinct_limit`` distinct values take two passes;
-    wider ones add a sketch and a counting pass per narrowing level.
+    Takes one pass over ``df`` and usually two more; each divides the range in
+    question by thousands.  ``df`` must give the same rows each time.
     """
+    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
     if not columns:
-        return {}
-    probs = list(probs)
-    vals = df.select([_clean(c).alias(f"v{i}") for i, c in enumerate(columns)])
-    first = vals.agg(
-        *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))],
-        *[F.approx_count_distinct(f"v{i}", DISTINCT_RSD).alias(f"d{i}") for i in range(len(columns))],
-    ).first()
-    targets = [
-        _Target(c, i, p, int(first[f"n{i}"]), _estimate(int(first[f"d{i}"])))
-        for i, c in enumerate(columns)
-        for p in probs
-    ]
-    delta = 2.0 / accuracy
-    for _ in range(max_levels):
-        pending = [t for t in targets if not t.done]
-        if not pending:
+        return out
+    names = {c: f"v{i}" for i, c in enumerate(out)}
+    values = df.select([_clean(c).alias(v) for c, v in names.items()])
+    searches = []
+    for c, buckets in zip(names, _count_buckets(values, [(v, _size_bucket(F.col(v))) for v in names.values()])):
+        n = sum(b["n"] for b in buckets)
+        searches += [(c, i, buckets, max(1, math.ceil(p * n))) for i, p in enumerate(probs) if n]
+    while searches:
+        open_ones = []
+        for c, i, buckets, rank in searches:
+            bucket, rank = _holder(buckets, rank)
+            if bucket["low"] == bucket["high"]:
+                out[c][i] = bucket["low"]
+            else:
+                open_ones.append((c, i, bucket, rank))
+        if not open_ones:
             break
-        # One aggregate: exact answers for small brackets, sketches for wide ones.
-        small = [t for t in pending if t.counted and t.distinct <= distinct_limit]
-        wide = [t for t in pending if t.counted and t.distinct > distinct_limit]
-        cols, aggs, rels = [], [], []
-        for j, t in enumerate(small):
-            frac = (t.rank_in_bracket() - 0.5) / t.inside
-            cols.append(t.bracketed().alias(f"w{j}"))
-            aggs.append(F.expr(f"percentile_disc({frac!r}) WITHIN GROUP (ORDER BY w{j})").alias(f"e{j}"))
-        for j, t in enumerate(wide):
-            rel = t.rank_in_bracket() / t.inside
-            rels.append(rel)
-            cols.append(t.bracketed().alias(f"x{j}"))
-            aggs.append(
-                F.percentile_approx(f"x{j}", [max(rel - delta, 0.0), min(rel + delta, 1.0)], accuracy).alias(f"s{j}")
-            )
-        if aggs:
-            row = vals.select(*cols).agg(*aggs).first()
-            for j, t in enumerate(small):
-                t.value, t.done = float(row[f"e{j}"]), True
-            for j, t in enumerate(wide):
-                lo_v, hi_v = row[f"s{j}"]
-                if rels[j] - delta > 0.0:
-                    t.lo = lo_v
-                if rels[j] + delta < 1.0:
-                    t.hi = hi_v
-                t.counted = False
-        # Exact counts below and inside each new bracket, and its distinct values.
-        uncounted = [t for t in targets if not t.done and not t.counted]
-        if uncounted:
-            aggs = []
-            for j, t in enumerate(uncounted):
-                below = t.column() < F.lit(t.lo) if t.lo is not None else F.lit(False)
-                aggs += [
-                    F.count_if(below).alias(f"b{j}"),
-                    F.count_if(t.in_bracket()).alias(f"i{j}"),
-                    F.approx_count_distinct(t.bracketed(), DISTINCT_RSD).alias(f"d{j}"),
-                ]
-            row = vals.agg(*aggs).first()
-            for j, t in enumerate(uncounted):
-                below, inside = int(row[f"b{j}"]), int(row[f"i{j}"])
-                if not (below < t.k <= below + inside):
-                    t.restart()
-                    continue
-                t.below, t.inside, t.counted = below, inside, True
-                t.distinct = min(inside, _estimate(int(row[f"d{j}"])))
-                if t.lo is not None and t.lo == t.hi:
-                    t.value, t.done = float(t.lo), True
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    for t in targets:
-        if not t.done:
-            raise RuntimeError(f"quantile of {t.col} at {t.p} did not converge")
-        out[t.col][probs.index(t.p)] = t.value
+        wanted = [(names[c], _inner_bucket(F.col(names[c]), b["low"], b["high"])) for c, _, b, _ in open_ones]
+        searches = [(c, i, b, rank) for (c, i, _, rank), b in zip(open_ones, _count_buckets(values, wanted))]
     return out
 
 
@@ -198,9 +131,9 @@ def quantiles(
     mode: str = "exact",
     accuracy: int | None = None,
 ) -> dict[str, list[float | None]]:
-    """Quantiles by ``mode``: ``"exact"`` or ``"approx"`` (a sketch of bounded size)."""
+    """Quantiles by ``mode``: ``"exact"`` or ``"approx"`` (a sketch of bounded size, by ``accuracy``)."""
     if mode == "exact":
-        return exact_quantiles(df, columns, probs, accuracy or EXACT_ACCURACY)
+        return exact_quantiles(df, columns, probs)
     if mode == "approx":
         return approx_quantiles(df, columns, probs, accuracy or APPROX_ACCURACY)
     raise ValueError(f"unknown quartile mode {mode!r}; use 'exact' or 'approx'")

@@ -46,12 +46,16 @@ def excluded_borough_reason(columns: Sequence[str], excluded: Sequence[str]):
     return F.coalesce(*[F.when(excluded_borough(c, excluded), F.lit(c)) for c in columns])
 
 
+def in_service_area(columns: Sequence[str], excluded: Sequence[str]):
+    """True when the borough in each of ``columns`` is known and not excluded."""
+    keep = F.lit(True)
+    for c in columns:
+        keep = keep & ~excluded_borough(c, excluded)
+    return keep
+
+
 def filter_excluded_boroughs(
     df: DataFrame, columns: Sequence[str], excluded: Sequence[str]
 ) -> DataFrame:
     """Drop rows whose borough in any of ``columns`` is NULL or excluded (exact text)."""
-    keep = None
-    for c in columns:
-        ok = ~excluded_borough(c, excluded)
-        keep = ok if keep is None else keep & ok
-    return df.filter(keep)
+    return df.filter(in_service_area(columns, excluded))

@@ -1,8 +1,10 @@
 """The preparation job: raw trip deliveries to cleaned, enriched trips.
 
 Every in-period row flows through one projection chain that carries its
-delivered values (as a ``delivered`` struct) and a ``reject_stage`` /
-``reject_reason`` pair set by the first stage that rejects it:
+delivered values (as a ``delivered`` struct) and, for each stage, whether the
+row passes and why not.  Rows are chosen by the plain tests alone; reasons are
+worked out for rejected rows only.  The first stage that rejects a row names its
+``reject_stage`` and ``reject_reason``:
 
 1. ``missing``: a required raw value is NULL or NaN (first such column);
 2. ``raw_range``: a raw amount is outside its fences or minimum;
@@ -35,9 +37,11 @@ from cabtrail.operators.quality import (
     fill_missing_optional,
     first_failed_fence,
     fit_fences,
+    has_required,
+    inside_all,
     missing_required,
 )
-from cabtrail.operators.relational import excluded_borough_reason, filter_period, rename_columns
+from cabtrail.operators.relational import excluded_borough_reason, filter_period, in_service_area, rename_columns
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS
 from cabtrail.sources.trips import conform
 
@@ -55,6 +59,7 @@ class PrepareConfig:
     multiplier: float = P.IQR_MULTIPLIER
     quartiles: str = "exact"
     accuracy: int | None = None
+    zero_iqr: str = "fence"
     raw_required: tuple = tuple(P.RAW_REQUIRED)
     raw_fill: tuple = tuple(P.RAW_FILL)
     raw_rules: tuple = tuple(P.RAW_RULES)
@@ -66,8 +71,7 @@ class PrepareConfig:
     fill_value: float = 0.0
 
 
-# Stages in the order they reject; each has its own reason column while the
-# rows flow through, and the first non-NULL one names the row's stage.
+# Stages in the order they reject; the first that a row fails names its stage.
 STAGES = ("missing", "raw_range", "passengers", "zone", "derived_range", "derived_missing", "derived_passengers")
 
 
@@ -75,41 +79,49 @@ def _reason_col(stage: str) -> str:
     return f"__reject_{stage}"
 
 
-def reject(df: DataFrame, stage: str, reason: Column | None) -> DataFrame:
-    """Record ``reason`` (NULL when the row passes) as the stage's reason column."""
-    return df.withColumn(_reason_col(stage), reason if reason is not None else F.lit(None).cast("string"))
+def _pass_col(stage: str) -> str:
+    return f"__pass_{stage}"
 
 
-def _stages_present(df: DataFrame) -> list[str]:
-    have = set(df.columns)
-    return [s for s in STAGES if _reason_col(s) in have]
+def judge(df: DataFrame, stage: str, passes: Column, reason: Column | None) -> DataFrame:
+    """Record whether each row passes a stage and, where it doesn't, the ``reason``."""
+    reason = reason if reason is not None else F.lit(None).cast("string")
+    return df.withColumns({_pass_col(stage): F.coalesce(passes, F.lit(False)), _reason_col(stage): reason})
 
 
-def surviving(df: DataFrame) -> DataFrame:
-    """Rows no stage has rejected so far."""
+RAW_STAGES = ("missing", "raw_range", "passengers", "zone")
+DERIVED_STAGES = ("derived_range", "derived_missing", "derived_passengers")
+
+
+def passing(df: DataFrame, stages: tuple[str, ...] = STAGES) -> Column:
+    """True for rows that pass all of ``stages`` that have judged them so far."""
     keep = F.lit(True)
-    for s in _stages_present(df):
-        keep = keep & F.col(_reason_col(s)).isNull()
-    return df.filter(keep)
+    for s in stages:
+        if _pass_col(s) in df.columns:
+            keep = keep & F.col(_pass_col(s))
+    return keep
 
 
-RAW_STAGES = ("missing", "raw_range", "passengers", "zone")
+def surviving(df: DataFrame) -> DataFrame:
+    """Rows no stage has rejected so far."""
+    return df.filter(passing(df))
 
 
-def with_reject_columns(df: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
-    """Collapse the stage reasons into ``reject_stage`` and ``reject_reason``.
+def with_reject_columns(df: DataFrame, only: tuple[str, ...] = STAGES) -> DataFrame:
+    """Collapse the stages' verdicts into ``reject_stage`` and ``reject_reason``.
 
     ``only`` limits the verdict to some stages, so that a plan which needs
     just those never computes the later ones.
     """
-    stages = [s for s in _stages_present(df) if only is None or s in only]
-    stage, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for s in reversed(stages):
-        r = F.col(_reason_col(s))
-        label = "missing" if s == "derived_missing" else "passengers" if s == "derived_passengers" else s
-        stage = F.when(r.isNotNull(), F.lit(label)).otherwise(stage)
-        reason = F.when(r.isNotNull(), r).otherwise(reason)
-    return df.withColumns({STAGE: stage, REASON: reason}).drop(*[_reason_col(s) for s in _stages_present(df)])
+    judged = [s for s in STAGES if _pass_col(s) in df.columns]
+    stage = reason = F.lit(None).cast("string")
+    for s in reversed([s for s in judged if s in only]):
+        failed = ~F.col(_pass_col(s))
+        label = s.removeprefix("derived_") if s in ("derived_missing", "derived_passengers") else s
+        stage = F.when(failed, F.lit(label)).otherwise(stage)
+        reason = F.when(failed, F.col(_reason_col(s))).otherwise(reason)
+    done = [name(s) for s in judged for name in (_pass_col, _reason_col)]
+    return df.withColumns({STAGE: stage, REASON: reason}).drop(*done)
 
 
 def in_period(trips: DataFrame, cfg: PrepareConfig = PrepareConfig()) -> DataFrame:
@@ -122,17 +134,25 @@ def start_tagging(raw: DataFrame) -> DataFrame:
     return raw.select(*raw.columns, F.struct(*[F.col(c) for c in raw.columns]).alias(DELIVERED))
 
 
-def passengers_reason(column: str = "passenger_count") -> Column:
-    return F.when(~F.coalesce(F.col(column) > 0, F.lit(False)), F.lit(column))
+def judge_missing(df: DataFrame, stage: str, required: tuple) -> DataFrame:
+    return judge(df, stage, has_required(df, required), missing_required(df, required))
+
+
+def judge_range(df: DataFrame, stage: str, fences: list[Fence]) -> DataFrame:
+    return judge(df, stage, inside_all(fences), first_failed_fence(fences))
+
+
+def judge_passengers(df: DataFrame, stage: str, column: str = "passenger_count") -> DataFrame:
+    return judge(df, stage, F.col(column) > 0, F.lit(column))
 
 
 def tag_raw_pass(tagged: DataFrame, cfg: PrepareConfig) -> tuple[DataFrame, list[Fence]]:
     """Raw cleaning: missing values, filled fees, raw fences, passengers."""
-    tagged = reject(tagged, "missing", missing_required(tagged, cfg.raw_required))
+    tagged = judge_missing(tagged, "missing", cfg.raw_required)
     tagged = fill_missing_optional(tagged, cfg.raw_fill, cfg.fill_value)
-    fences = fit_fences(surviving(tagged), cfg.raw_rules, cfg.multiplier, cfg.quartiles, cfg.accuracy)
-    tagged = reject(tagged, "raw_range", first_failed_fence(fences))
-    tagged = reject(tagged, "passengers", passengers_reason())
+    fences = fit_fences(surviving(tagged), cfg.raw_rules, cfg.multiplier, cfg.quartiles, cfg.accuracy, cfg.zero_iqr)
+    tagged = judge_range(tagged, "raw_range", fences)
+    tagged = judge_passengers(tagged, "passengers")
     return tagged, fences
 
 
@@ -151,7 +171,8 @@ def enrich_zones(tagged: DataFrame, zones: DataFrame, cfg: PrepareConfig, zone_r
         cfg.max_broadcast_rows,
         zone_rows,
     )
-    return reject(out, "zone", excluded_borough_reason(P.TRIP_BOROUGHS, cfg.excluded_boroughs))
+    served = in_service_area(P.TRIP_BOROUGHS, cfg.excluded_boroughs)
+    return judge(out, "zone", served, excluded_borough_reason(P.TRIP_BOROUGHS, cfg.excluded_boroughs))
 
 
 def add_time_features(df: DataFrame) -> DataFrame:
@@ -207,11 +228,11 @@ def add_model_features(df: DataFrame) -> DataFrame:
 
 def tag_derived_pass(tagged: DataFrame, cfg: PrepareConfig) -> tuple[DataFrame, list[Fence]]:
     """Derived cleaning: filled weather, fences of duration, speed and fare rates."""
-    tagged = reject(tagged, "derived_missing", missing_required(tagged, cfg.derived_required))
+    tagged = judge_missing(tagged, "derived_missing", cfg.derived_required)
     tagged = fill_missing_optional(tagged, cfg.derived_fill, cfg.fill_value)
-    fences = fit_fences(surviving(tagged), cfg.derived_rules, cfg.multiplier, cfg.quartiles, cfg.accuracy)
-    tagged = reject(tagged, "derived_range", first_failed_fence(fences))
-    tagged = reject(tagged, "derived_passengers", passengers_reason())
+    fences = fit_fences(surviving(tagged), cfg.derived_rules, cfg.multiplier, cfg.quartiles, cfg.accuracy, cfg.zero_iqr)
+    tagged = judge_range(tagged, "derived_range", fences)
+    tagged = judge_passengers(tagged, "derived_passengers")
     return tagged, fences
 
 
@@ -251,7 +272,8 @@ class Preparation:
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected in-period row as delivered, with stage and reason."""
-        return self.outcomes.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
+        rejected = self.tagged.filter(~passing(self.tagged))
+        return with_reject_columns(rejected).select(f"{DELIVERED}.*", STAGE, REASON)
 
     @property
     def raw_rejects(self) -> DataFrame:
@@ -260,15 +282,15 @@ class Preparation:
         Decided by those stages alone, so the weather join and derived
         features are pruned from the plan.
         """
-        raw = with_reject_columns(self.tagged, RAW_STAGES)
-        return raw.filter(F.col(STAGE).isNotNull()).select(f"{DELIVERED}.*", STAGE, REASON)
+        rejected = self.tagged.filter(~passing(self.tagged, RAW_STAGES))
+        return with_reject_columns(rejected, RAW_STAGES).select(f"{DELIVERED}.*", STAGE, REASON)
 
     @property
     def derived_rejects(self) -> DataFrame:
         """Rejects of the derived pass in the enriched schema, with the delivered values."""
-        return self.outcomes.filter(F.col(STAGE) == "derived_range").select(
-            *ENRICHED_TRIP_COLUMNS, STAGE, REASON, DELIVERED
-        )
+        reached = self.tagged.filter(passing(self.tagged, RAW_STAGES))
+        rejected = reached.filter(~passing(reached, DERIVED_STAGES))
+        return with_reject_columns(rejected, DERIVED_STAGES).select(*ENRICHED_TRIP_COLUMNS, STAGE, REASON, DELIVERED)
 
     def fences(self):
         """Fences of both passes, one row per ruled column, with the pass name."""
@@ -320,10 +342,10 @@ def prepare_rowwise(
     Needs no aggregate, so it runs on a stream as well as on a table.
     """
     tagged = start_tagging(in_period(trips, cfg))
-    tagged = reject(tagged, "missing", missing_required(tagged, cfg.raw_required))
+    tagged = judge_missing(tagged, "missing", cfg.raw_required)
     tagged = fill_missing_optional(tagged, cfg.raw_fill, cfg.fill_value)
-    tagged = reject(tagged, "raw_range", first_failed_fence(bounds_only(cfg.raw_rules)))
-    tagged = reject(tagged, "passengers", passengers_reason())
+    tagged = judge_range(tagged, "raw_range", bounds_only(cfg.raw_rules))
+    tagged = judge_passengers(tagged, "passengers")
     out = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
     out = add_time_features(out)
     out = join_on_keys(
@@ -336,10 +358,10 @@ def prepare_rowwise(
         weather_rows,
     )
     out = add_model_features(prune_columns(out))
-    out = reject(out, "derived_missing", missing_required(out, cfg.derived_required))
+    out = judge_missing(out, "derived_missing", cfg.derived_required)
     out = fill_missing_optional(out, cfg.derived_fill, cfg.fill_value)
-    out = reject(out, "derived_range", first_failed_fence(bounds_only(cfg.derived_rules)))
-    out = reject(out, "derived_passengers", passengers_reason())
+    out = judge_range(out, "derived_range", bounds_only(cfg.derived_rules))
+    out = judge_passengers(out, "derived_passengers")
     return Preparation(out)
 
 

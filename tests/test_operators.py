@@ -219,3 +219,11 @@ def test_period_and_duration_ignore_the_session_time_zone(spark):
             assert [r[0] for r in kept.select(fx.trip_duration_min("s", "e")).collect()] == [70.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_zero_range_can_leave_the_bounds_alone(spark):
+    df = values(spark, [0.0] * 9 + [5.0, -1.0])
+    strict = Q.fit_fences(df, [Q.Rule("v", min=0.0)])
+    bounds = Q.fit_fences(df, [Q.Rule("v", min=0.0)], zero_iqr="skip")
+    assert column(Q.iqr_inliers(df, strict)) == [0.0] * 9
+    assert sorted(column(Q.iqr_inliers(df, bounds))) == [0.0] * 9 + [5.0]

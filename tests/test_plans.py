@@ -24,7 +24,9 @@ def test_prepared_trips_plan(spark, data_dir):
     assert "RatecodeID" not in trip_scan and "store_and_fwd_flag" not in trip_scan
 
 
-def test_heatmap_has_one_exchange(spark, data_dir):
+def test_heatmap_shuffles_aggregates_only(spark, data_dir):
     df = reports.tip_percent_by_hour_weekday(spark, os.path.join(data_dir, "sf0.001"))
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert text.count("Exchange") <= 1
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2
+    assert all("HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1] for i in shuffles)

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from cabtrail.operators import quantiles
 from cabtrail.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -20,8 +21,9 @@ def frame(spark, columns: dict):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("distinct_limit,accuracy", [(100000, 10000), (50, 100), (7, 20)])
-def test_exact_matches_sorting(spark, distinct_limit, accuracy):
+@pytest.mark.parametrize("within_bucket", [quantiles.WITHIN_BUCKET, 2])
+def test_exact_matches_sorting(spark, monkeypatch, within_bucket):
+    monkeypatch.setattr(quantiles, "WITHIN_BUCKET", within_bucket)
     rnd = random.Random(7)
     n = 3000
     cols = {
@@ -29,9 +31,12 @@ def test_exact_matches_sorting(spark, distinct_limit, accuracy):
         "ties": [float(rnd.choice([0, 0, 0, 0, 0, 0, 1, 2])) for _ in range(n)],
         "holes": [None if i % 5 == 0 else (float("nan") if i % 7 == 0 else rnd.uniform(-5, 5)) for i in range(n)],
         "constant": [3.5] * n,
+        "sizes": [rnd.choice([-1, 1]) * 10.0 ** rnd.randint(-300, 300) for _ in range(n)],
+        "ends": [rnd.choice([-math.inf, -0.0, 0.0, 5e-324, math.inf]) for _ in range(n)],
+        "close": [1 + rnd.randint(0, 5) * 2.0**-52 for _ in range(n)],
         "empty": [None] * n,
     }
-    got = exact_quantiles(frame(spark, cols), list(cols), [0.25, 0.75], accuracy, distinct_limit)
+    got = exact_quantiles(frame(spark, cols), list(cols), [0.25, 0.75])
     for c, vals in cols.items():
         assert got[c] == [brute(vals, 0.25), brute(vals, 0.75)], c
 
@@ -39,7 +44,7 @@ def test_exact_matches_sorting(spark, distinct_limit, accuracy):
 def test_small_inputs_and_ranks(spark):
     for n in (1, 2, 3, 4, 5, 8, 9):
         vals = [float(v) for v in range(n, 0, -1)]
-        got = exact_quantiles(frame(spark, {"x": vals}), ["x"], [0.25, 0.75], 20, 3)
+        got = exact_quantiles(frame(spark, {"x": vals}), ["x"], [0.25, 0.75])
         assert got["x"] == [brute(vals, 0.25), brute(vals, 0.75)]
 
 

@@ -177,3 +177,11 @@ def test_faulty_sensors_are_no_road_speed(spark):
     )
     row = area_hourly_speed(readings).first()
     assert (row.area_speed, row.area_readings) == (30.0, 1)
+
+
+def test_snapshots_keep_text_that_looks_like_null(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "N", None, "", "a \\N", " \\N"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    write_csv_snapshot(df, str(tmp_path / "s"))
+    back = read_csv_snapshot(spark, str(tmp_path / "s"), df.schema)
+    assert [r.t for r in back.orderBy("i").collect()] == texts
