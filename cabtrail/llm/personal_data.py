@@ -35,6 +35,31 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# How long each country's account numbers are; those of other countries may have any length.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def luhn(digits: str) -> bool:
@@ -49,6 +74,17 @@ def mod_97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int) -> int | None:
+    """Where the account number that starts here ends; words and numbers behind it may look like more of it."""
+    found = IBAN.match(text, start)
+    while found:
+        code = found.group().replace(" ", "")
+        if len(code) == IBAN_LENGTHS.get(code[:2], len(code)) and mod_97(code):
+            return found.end()
+        found = IBAN.match(text, start, max(0, text.rfind(" ", start, found.end())))
+    return None
+
+
 def emails(text: str):
     end = 0
     at = text.find("@")
@@ -81,9 +117,8 @@ def numbers(text: str):
     for stretch in NUMBERS.finditer(text):
         start = stretch.start() - 2
         if start >= end and text[start].isascii() and text[start].isupper() and not text[start - 1 : start].isalnum():
-            found = IBAN.match(text, start)
-            if found and len(code := found.group().replace(" ", "")) <= 34 and mod_97(code):
-                end = found.end()
+            if found := account_end(text, start):
+                end = found
                 yield "iban", start, end
 
 

@@ -139,6 +139,14 @@ def test_context_and_masking(spark):
     assert personal_data.personal_data(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("behind", ["", ", BIC", " BIC COBADEFF", " EUR 500", " I", " 2024", " 2024 2025 2026 2027", " Bank", " GB82 WEST 1234 5698 7654 32"])
+def test_account_numbers_end_before_what_follows(behind):
+    # The usual examples of the format; QQ is no country, its number is made up for the test.
+    for number in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "QQ76 1234 5678 9012"):
+        found = [s[1:3] for s in personal_data.find_spans(f"to {number}{behind}") if s[0] == "iban"]
+        assert found[0] == (3, 3 + len(number)) and len(found) == 1 + ("GB82" in behind), number
+
+
 def test_repeated_words_equal_plain_windows():
     rng = random.Random(8)
     for _ in range(300):
