@@ -19,16 +19,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, table(spark, sf_dir, "labels"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, which tells rows apart whatever their ids: their position in the files they are read from."""
+    return docs.withColumn("row", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id, the first such row if ids repeat."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, max_bits=3, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    members = groups.join(rows.select("row", F.struct(F.isnull("doc_id"), "doc_id", "row").alias("rank")), "row")
+    first = members.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    extra = members.join(first, "component_id").where("rank.row != first.row").select("row")
+    return rows.join(extra, "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = decontaminate.benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontaminate.benchmark_overlap(rows, table(spark, sf_dir, "benchmark"), id_col="row")
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cabtrail.llm import boosted_trees, decontaminate, personal_data, quality_rules, shards, simhash, text_statistics, toxicity, weak_labels
 
 DOCS = "doc_id long, text string, lang string, words string, fingerprint string, spans int"
@@ -100,6 +101,31 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def stored(df, folder):
+    df.write.parquet(str(folder))
+    return df.sparkSession.read.parquet(str(folder))
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark, tmp_path):
+    a, b, c, d, e = made_up_texts(5, 12)
+    rows = [(7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (3, c), (9, d), (5, d), (5, e), (None, None), (None, "")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), tmp_path / "docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(3, a), (None, b), (3, c), (5, d), (5, e), (None, "")], key=str)
+
+
+def test_leaks_are_dropped_by_row_not_by_id(spark, tmp_path):
+    clean, other, item = made_up_texts(3, 13)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, clean), (1, f"{clean} {item}"), (None, item), (None, other), (2, item), (3, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), tmp_path / "docs")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, clean), (None, other), (3, None)} and kept.count() == 3
+
+
 def test_large_groups_are_divided_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LARGE_GROUP", 10)
     rng = random.Random(6)
