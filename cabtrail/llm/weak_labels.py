@@ -37,7 +37,7 @@ RIGHT_ON_GOOD = 0.998
 DIMENSIONS = 1024
 # Shares from 0 to 1, whose ranges are tenths; those of the others double in size.
 TENTHS = {"dup_lines", "repeat_words", "capitals"}
-# Documents that the scorer is trained on, about.
+# Documents that the scorer is trained on, at most.
 TRAIN_ROWS = 6000
 
 
@@ -93,10 +93,11 @@ def _votes(ids, texts):
     return {"doc_id": ids, "votes": [votes(s.shares(), s.n_words) for s in found]}
 
 
-def _features(ids, texts):
+def _features(places, texts):
     found = [text_statistics(t) for t in texts]
     made = [features(t, s.shares()) for t, s in zip(texts, found)]
     return {
+        "place": places,
         "votes": [votes(s.shares(), s.n_words) for s in found],
         "at": [m.nonzero()[0] for m in made],
         "value": [m[m > 0] for m in made],
@@ -146,7 +147,7 @@ def _score(weights, ids, texts):
 def weak_quality(docs: DataFrame) -> DataFrame:
     """``doc_id``, the heuristics' ``votes``, their joint ``likelihood`` and the trained ``score`` (0 to 1) of every document.
 
-    The label model counts all documents; the scorer is trained on about ``TRAIN_ROWS`` of them.
+    The label model counts all documents; the scorer is trained on ``TRAIN_ROWS`` of them at most.
     A text without words (null, empty or blank) scores 0.  An empty
     table gives no rows.  Repeated rows give a row each; other columns are not read.
     """
@@ -156,8 +157,11 @@ def weak_quality(docs: DataFrame) -> DataFrame:
     counts = {r.votes: r["count"] for r in voted.groupBy("votes").count().collect()}
     likely, _ = label_model(counts) if counts else ({}, None)
     share = TRAIN_ROWS / max(1, sum(counts.values()))
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share)) + 1)
-    rows = map_slices(chosen, _features, "votes string, at array<int>, value array<double>").collect()
+    # Ids may repeat or be null, so the text counts too; copies are still chosen together, hence the limit.
+    placed = texts.select(F.xxhash64("doc_id", "text").alias("place"), "text")
+    chosen = placed.where(F.pmod("place", F.lit(1_000_000)) < int(1_000_000 * min(1.0, share)) + 1)
+    made = map_slices(chosen, _features, "place long, votes string, at array<int>, value array<double>")
+    rows = made.orderBy("place").limit(TRAIN_ROWS).collect()
     x = np.zeros((len(rows), DIMENSIONS), np.float32)
     for i, row in enumerate(rows):
         x[i, row["at"]] = row["value"]

@@ -223,6 +223,17 @@ def test_weak_labels_find_junk_without_labels(spark, graded):
     assert weak_labels.weak_quality(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [False, True])
+def test_training_rows_are_bounded_whatever_the_ids(spark, monkeypatch, copies):
+    sizes, train = [], weak_labels.train_scorer
+    monkeypatch.setattr(weak_labels, "TRAIN_ROWS", 100)
+    monkeypatch.setattr(weak_labels, "train_scorer", lambda x, likely: sizes.append(len(x)) or train(x, likely, steps=1))
+    texts = ["the same"] * 101 if copies else made_up_texts(1000, 14)
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    assert weak_labels.weak_quality(docs).count() == len(texts)
+    assert len(sizes) == 1 and 50 < sizes[0] <= 100
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults stand in for toxic words.
     rng, insults = random.Random(10), ["grolnik", "vashpod", "zurkel", "mibbex"]
