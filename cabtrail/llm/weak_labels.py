@@ -54,16 +54,17 @@ def shape(word: str) -> str:
     if stem.isalpha() and stem.islower():
         return "a" + word[len(stem) :]  # what the general way gives for most words
     digits_as_one = re.sub(r"[0-9]+", "0", word)
-    return re.sub(r"[^\W\d_A]+", "a", re.sub(r"[^\W\d_a-z]*[A-Z][^\W\d_a-z]*", "A", digits_as_one))
+    # Looks for capitals from the start of a run only: from each letter, long runs would take the square of their length.
+    return re.sub(r"[^\W\d_A]+", "a", re.sub(r"(?<![^\W\d_a-z])[^\W\d_a-z]*[A-Z][^\W\d_a-z]*", "A", digits_as_one))
 
 
 class Shapes(dict):
-    """Hashed shapes of words, remembered for a bounded number of words."""
+    """Hashed shapes of whole words, remembered for a bounded number of short ones."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > 300_000:
             self.clear()
-        found = crc32(shape(word[:40]).encode()) % DIMENSIONS
+        found = crc32(shape(word).encode()) % DIMENSIONS
         if len(word) < 40:
             self[word] = found
         return found

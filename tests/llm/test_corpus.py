@@ -223,6 +223,12 @@ def test_weak_labels_find_junk_without_labels(spark, graded):
     assert weak_labels.weak_quality(docs.limit(0)).count() == 0
 
 
+def test_shapes_cover_whole_words():
+    start = "語" * 40
+    assert len({weak_labels.shape_feature(start + rest) for rest in ("", "#", "#1", "#1#B")}) == 4
+    assert weak_labels.shape("語" * 100_000 + "#éÀBcÀ12") == "a#Aa0"
+
+
 @pytest.mark.parametrize("copies", [False, True])
 def test_training_rows_are_bounded_whatever_the_ids(spark, monkeypatch, copies):
     sizes, train = [], weak_labels.train_scorer
