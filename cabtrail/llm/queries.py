@@ -7,8 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.llm import byte_bpe, decontaminate, personal_data, shards, simhash, token_counts, token_files, toxicity, weak_labels
+from cabtrail.llm import (
+    alignment,
+    byte_bpe,
+    decontaminate,
+    personal_data,
+    shards,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_codes,
+    vector_search,
+    weak_labels,
+)
 from cabtrail.llm import quality_rules as rules
+from cabtrail.operators.enrich import sized_for_join
 from cabtrail.session import new_work_folder
 
 
@@ -127,3 +141,28 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(of_kinds(base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return vector_search.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document, and how usual their links are in the corpus."""
+    paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    found = alignment.linked_documents(table(spark, root, "documents"), *paths)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector in four bytes, with what that loses for it and for all vectors of its label."""
+    coded, books = vector_codes.compress_vectors(table(spark, root, "embeddings"), keep=("label",))
+    path = new_work_folder(spark, "vector-codes")
+    coded.write.parquet(path)
+    coded = spark.read.schema(coded.schema).parquet(path)
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    errors = sized_for_join(errors, errors.count())
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    )
