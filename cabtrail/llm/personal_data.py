@@ -105,7 +105,7 @@ def numbers(text: str):
         if end - start < 7:
             continue
         for found in IP.finditer(text, start, end):
-            if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found.group().split(".")):
+            if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.group().split("."))):
                 yield "ip", *found.span()
         for found in CARD.finditer(text, start, end):
             digits = found.group().replace(" ", "").replace("-", "")
@@ -174,5 +174,8 @@ def _mask(column, batches):
 
 
 def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every span in ``text_col`` replaced by its kind, such as ``[EMAIL]``; other columns stay as they are."""
+    """``docs`` with every span in ``text_col`` replaced by its kind, such as ``[EMAIL]``.
+
+    Null and empty texts and all other columns stay as they are.
+    """
     return docs.mapInArrow(partial(_mask, docs.columns.index(text_col)), docs.schema)

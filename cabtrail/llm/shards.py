@@ -91,6 +91,10 @@ def quantised(df: DataFrame, columns: list[str], bits: int) -> list[Column]:
     return cells
 
 
+# Columns of the counting below, under names that a table won't have.
+PLACE, PART, BEFORE, TOTAL = (f"__shards_{name}" for name in ("place", "part", "before", "total"))
+
+
 def hilbert_shards(
     df: DataFrame, columns: list[str], tie_columns: list[str], shards: int = 24, bits: int = BITS
 ) -> DataFrame:
@@ -106,13 +110,13 @@ def hilbert_shards(
     # Sorted once and kept, so that both passes below see the same partitions.
     placed = placed.repartitionByRange("curve", *tie_columns).sortWithinPartitions("curve", *tie_columns).checkpoint()
     row = F.monotonically_increasing_id()
-    placed = placed.withColumn("row_in_part", row.bitwiseAND((1 << 33) - 1)).withColumn("part", F.shiftright(row, 33))
+    placed = placed.withColumns({PLACE: row.bitwiseAND((1 << 33) - 1), PART: F.shiftright(row, 33)})
     # One row for each partition goes through this running sum.
-    sizes = placed.groupBy("part").agg(F.count("*").alias("n"))
-    running = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    sizes = placed.groupBy(PART).agg(F.count("*").alias("n"))
+    running = F.sum("n").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("n").over(Window.partitionBy())
-    offsets = sizes.select("part", (running - F.col("n")).alias("before"), total.alias("total"))
-    rank, total = F.col("before") + F.col("row_in_part"), F.col("total")
+    offsets = sizes.select(PART, (running - F.col("n")).alias(BEFORE), total.alias(TOTAL))
+    rank, total = F.col(BEFORE) + F.col(PLACE), F.col(TOTAL)
     # The first (total mod shards) shards have a row more.
     size, longer = F.floor(total / shards), total % shards
     in_longer = rank < longer * (size + 1)
@@ -120,6 +124,6 @@ def hilbert_shards(
     shard = F.when(in_longer, F.floor(rank / (size + 1))).otherwise(longer + F.floor(rest / F.greatest(size, F.lit(1))))
     slot = F.when(in_longer, rank % (size + 1)).otherwise(rest % F.greatest(size, F.lit(1)))
     kept = [c for c in df.columns if c not in ("shard", "slot", "curve")]
-    return placed.join(F.broadcast(offsets), "part").select(
+    return placed.join(F.broadcast(offsets), PART).select(
         *kept, shard.cast("int").alias("shard"), slot.cast("long").alias("slot"), "curve"
     )

@@ -24,9 +24,9 @@ from cabtrail.llm.batches import map_slices, texts_of
 from cabtrail.llm.byte_bpe import SPLIT, read_bytes
 from cabtrail.llm.pieces import WordMemo
 
-SPACES = regex.compile(r"\s{2,}(?=\S)")
-# What a cut inside a special string can join on its left.
-LEFT_OF_SPECIAL = regex.compile(r"\s*[^\s\p{L}\p{N}]*$")
+SPACES = regex.compile(r"(?<!\s)\s{2,}+(?=\S)")
+# What a cut inside a special string can join on its left, searched from the end.
+LEFT_OF_SPECIAL = regex.compile(r"(?r)\s*[^\s\p{L}\p{N}]*\Z")
 
 
 def byte_letters() -> dict[str, int]:
@@ -147,22 +147,21 @@ class PrefixCounts:
         ]
 
     def with_special(self, text: str) -> np.ndarray:
-        counts = [np.zeros(1, np.int64)]
-        before = ""
+        counts, total = [], 0
+        # The ordinary text since the last special string, and the counts of its prefixes.
+        before, own = "", np.zeros(1, np.int64)
         for i, part in enumerate(self.special_split.split(text)):
             if i % 2 == 0:
-                counts.append(counts[-1][-1] + np.frombuffer(self.chunk(part), "i4").cumsum())
-                before = part
-                if not part:
-                    counts.pop()
+                before, own = part, total + np.append(0, np.frombuffer(self.chunk(part), "i4").cumsum())
+                counts.append(own[1:])
+                total = own[-1]
                 continue
             # Cut short, the special string is ordinary text that joins what stands before it.
             left = LEFT_OF_SPECIAL.search(before).group()
             cut = np.frombuffer(self.chunk(left + part[:-1]), "i4").cumsum()[len(left) :]
-            total = counts[-1][-1]
-            at_left = np.concatenate(counts)[-1 - len(left)]
-            counts.append(np.append(at_left + cut, total + 1))
-        return np.concatenate(counts)[1:]
+            total += 1
+            counts.append(np.append(own[len(before) - len(left)] + cut, total))
+        return np.concatenate(counts)
 
 
 def characters_within(counts: np.ndarray, limit: int) -> int:

@@ -4,7 +4,8 @@ Two zstandard dictionaries are made from labelled documents: one of words that
 toxic documents use and ordinary ones don't, one of ordinary words.  Each word
 of a text is a window.  It is compressed under both dictionaries; a word that
 the toxic one shortens much more is a sign of toxic text.  How large a gain
-counts is calibrated on the labelled documents.
+counts is calibrated on labelled documents that the dictionaries were not made
+from: only these show what words gain that neither dictionary holds.
 
 Windows are written with two bytes for each character and behind a lead-in that
 both dictionaries hold, so that even a short word is worth a match.
@@ -42,6 +43,8 @@ SETTINGS = zstandard.ZstdCompressionParameters(
 LEARN_ROWS = 4000
 ORDINARY_WORDS = 12_000
 TOXIC_WORDS = 4_000
+# One in so many of them is for the calibration, the others are for the dictionaries.
+CALIBRATED = 3
 # How many times more common a word must be in toxic documents.
 LIFT = 20
 
@@ -133,11 +136,15 @@ def dictionary_words(rows: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]
     return tuple(w for w in reversed(common) if w not in set(own)), tuple(reversed(own))
 
 
-def calibrate(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a logistic score (constant first), by Newton steps with a small penalty."""
+def calibrate(features: np.ndarray, toxic: np.ndarray, labelled: tuple[int, int]) -> np.ndarray:
+    """Weights of a logistic score (constant first), by Newton steps with a small penalty.
+
+    ``labelled`` counts the ordinary and the toxic documents that the rows were taken from.
+    """
     x = np.column_stack([np.ones(len(features)), features])
-    # Both classes weigh the same, so that rare toxic text isn't scored down.
-    weight = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum())) * len(toxic)
+    # Each class weighs as much as it has documents, however many of them were taken.
+    share = np.array(labelled) / sum(labelled) / np.maximum(1, np.bincount(toxic.astype(int), minlength=2))
+    weight = share[toxic.astype(int)] * len(toxic)
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -167,13 +174,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values are left out);
     ``learn`` says which of its rows may be used.
     """
-    rows = learning_rows(docs, labels, F.lit(True) if learn is None else learn)
-    ordinary, toxic = dictionary_words(rows)
+    learn = F.lit(True) if learn is None else learn
+    rows = learning_rows(docs, labels, learn)
+    calibrated = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATED)) == 0
+    ordinary, toxic = dictionary_words(rows.where(~calibrated))
     if not ordinary or not toxic:
         return None
-    known = map_slices(rows, partial(_largest, ordinary, toxic), "first int, second int, toxic int").collect()
+    n = {r.toxic: r["count"] for r in labels.where(learn & F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
+    step = partial(_largest, ordinary, toxic)
+    for chosen in (rows.where(calibrated), rows):
+        known = map_slices(chosen, step, "first int, second int, toxic int").collect()
+        # So few labels that one class has none left for the calibration: all of them have to do.
+        if len({r.toxic for r in known}) == 2:
+            break
     known = np.array(sorted((r.first, r.second, r.toxic) for r in known), float)
-    return ToxicityModel(ordinary, toxic, tuple(calibrate(known[:, :2], known[:, 2]).tolist()))
+    return ToxicityModel(ordinary, toxic, tuple(calibrate(known[:, :2], known[:, 2], (n[0], n[1])).tolist()))
 
 
 def _score(model, ids, texts):
@@ -200,7 +215,10 @@ def _without_toxic(model, column, batches):
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` that score under 0.5, whole and with all their columns; no row is moved."""
+    """The rows of ``docs`` that score under 0.5, whole and with all their columns; no row is moved.
+
+    Null and empty texts score low and stay.
+    """
     model = fit_toxicity(docs, labels, learn)
     if model is None:
         return docs

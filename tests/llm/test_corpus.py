@@ -35,11 +35,12 @@ def test_hilbert_neighbours_touch(spark):
 @pytest.mark.parametrize("n", [0, 5, 100])
 def test_shards_are_even(spark, n):
     rows = [(i, None if i % 7 == 0 else f"s{i % 3}", 1, None) for i in range(n)]
-    df = spark.createDataFrame(rows, "doc_id long, source string, size long, shard string")
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long, shard string").selectExpr("*", "1 part", "2 total", "3 before")
     found = shards.hilbert_shards(df, ["source", "size"], ["doc_id"], 8).collect()
     slots = {s: sorted(r.slot for r in found if r.shard == s) for s in range(8)}
     assert sorted(r.doc_id for r in found) == list(range(n))
     assert all(slots[s] == list(range(len(slots[s]))) for s in slots)
+    assert all((r.part, r.total, r.before) == (1, 2, 3) for r in found)
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
@@ -116,6 +117,26 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark, tmp_path):
     assert sorted(found, key=str) == sorted([(3, a), (None, b), (3, c), (5, d), (5, e), (None, "")], key=str)
 
 
+def test_groups_keep_one_row_when_scans_are_cut_differently(spark, tmp_path, monkeypatch):
+    texts = made_up_texts(40, 15)
+    rows = [(i, text, f"r{i}") for i, text in enumerate([*texts, *texts[:10]])]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(8), tmp_path / "docs")
+    found = simhash.near_duplicates
+
+    def regrouped(*args, **kwargs):
+        # Executors joined: from here on, files are packed into partitions in another way.
+        groups = found(*args, **kwargs).checkpoint()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        return groups
+
+    monkeypatch.setattr(simhash, "near_duplicates", regrouped)
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(tuple(r) for r in kept) == sorted(rows[:40])
+
+
 def test_leaks_are_dropped_by_row_not_by_id(spark, tmp_path):
     clean, other, item = made_up_texts(3, 13)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -156,6 +177,13 @@ def test_personal_data_equals_plain_patterns():
         assert {s[:3] for s in personal_data.find_spans(text) if s[0] in plain} == want, text
 
 
+def test_long_runs_of_digits():
+    # Made-up addresses; leading zeros don't count.
+    zeros = "0" * 100_000
+    assert [s[:3] for s in personal_data.find_spans(f"{zeros}1.2.3.4")] == [("ip", 0, 100_007)]
+    assert personal_data.find_spans(f"1{zeros}.2.3.4") == []
+
+
 def test_context_and_masking(spark):
     # Numbers made up for the test; the account number is the usual example of its format.
     assert [s[0] for s in personal_data.find_spans("IBAN DE89 3704 0044 0532 0130 00, ssn 123-45-6789")] == ["iban", "ssn"]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -102,3 +103,26 @@ def test_huffman_lengths_are_the_shortest():
         total += both
         heapq.heappush(heap, both)
     assert (huffman.code_lengths(counts) * counts).sum() == total
+
+
+def test_capitals_keep_their_marks():
+    # Some letters join with a mark in lower case only, so their case must not be changed first.
+    library = Tokenizer.from_file(WORDS)
+    texts = [f"a{letter}{chr(mark)} {letter}{chr(mark)}b" for letter in "HJTWYAÉ" for mark in range(0x300, 0x370)]
+    found = token_files._tokens(token_files.read_bytes(WORDS), 2, range(len(texts)), texts)["ids"]
+    for text, packed in zip(texts, found):
+        assert np.frombuffer(packed, "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
+
+
+@pytest.mark.parametrize("text", ["end" + " " * 20_000, " " * 20_000 + "x", "a \t" * 5000, "a!<|endoftext|>" * 2000, "!" * 20_000 + "<|endoftext|>"])
+def test_counts_of_long_runs(text):
+    library = Tokenizer.from_file(COUNTS)
+    assert token_counts.prefix_counts(byte_bpe.read_bytes(COUNTS))([text])[0][-1] == len(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_very_long_runs_take_seconds():
+    counts = token_counts.prefix_counts(byte_bpe.read_bytes(COUNTS))
+    texts = ["end" + " " * 1_000_000, "<|endoftext|>" * 100_000, " " * 100_000 + "<|endoftext|>" * 3]
+    start = time.process_time()
+    assert [len(c) for c in counts(texts)] == [len(t) for t in texts]
+    assert time.process_time() - start < 60
