@@ -13,10 +13,11 @@ from cabtrail.operators.heatmap import heatmap
 from cabtrail.plans.preparation_jobs import prepared_trips
 from cabtrail.schemas import TRAFFIC_SCHEMA
 from cabtrail.session import new_work_folder
+from cabtrail.sources import lookups
 from cabtrail.sources import payloads as weather_replies
 from cabtrail.sources import traffic as feed
 from cabtrail.sources.snapshots import SECONDS, read_csv_snapshot, write_csv_snapshot
-from cabtrail.sources.tables import read_payloads, read_traffic
+from cabtrail.sources.tables import read_payloads, read_traffic, read_weather
 
 # The traffic readings that matter for the trip period, both ends included.
 TRAFFIC_FROM = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -37,6 +38,21 @@ def weather_json_to_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_snapshot(spark, f"{folder}/weather_csv", rows.schema, SECONDS)
 
 
+def refresh_weather_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Bring fetched weather replies into the hourly lookup that trips are joined with.
+
+    The merged lookup is written as CSV with a header and read back as the preparation reads it;
+    invalid replies are written to a quarantine table with their reason.
+    """
+    payloads = read_payloads(spark, root)
+    folder = new_work_folder(spark, "weather_refresh")
+    weather_replies.invalid_payloads(payloads).write.mode("overwrite").parquet(f"{folder}/rejects")
+    stored = lookups.load_weather_lookup(read_weather(spark, root))
+    merged = lookups.refresh_weather(stored, weather_replies.dated_readings(payloads))
+    path = write_csv_snapshot(merged, f"{folder}/hourly_weather.csv")
+    return lookups.load_weather_lookup(lookups.read_weather_csv(spark, path))
+
+
 def traffic_range_extract(spark: SparkSession, root: str) -> DataFrame:
     """Readings of the trip period, written as CSV with a header and read back."""
     rows = feed.traffic_range_extract(read_traffic(spark, root), TRAFFIC_FROM, TRAFFIC_TO)

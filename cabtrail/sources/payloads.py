@@ -1,7 +1,7 @@
 """Raw weather API replies to hourly rows.
 
 A reply holds parallel arrays under ``hourly``.  Parsing and flattening run
-as native expressions (``from_json``, ``arrays_zip``, ``inline``), one reply
+as native expressions (``from_json``, ``arrays_zip``, ``posexplode``), one reply
 per row, so the work spreads over however many replies there are.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabtrail.functions.time import parse_local_time
 from cabtrail.schemas import WEATHER_REPLY_SCHEMA
@@ -20,13 +19,13 @@ ARRAYS = ["time", "temperature_2m", "precipitation", "windspeed_10m"]
 def _parsed(payloads: DataFrame) -> DataFrame:
     """Add ``reply``, NULL unless the payload is one JSON object and nothing else.
 
-    The parser stops at the end of an object.  In an outer object, text behind the reply hides what follows it.
+    The parser stops at the end of an object.  So the payload is put into an outer object, whose
+    last key no text behind the reply can hold, as it is the payload's own digest.
     """
-    outer = F.concat(F.lit('{"reply":'), F.col("payload"), F.lit(',"whole":true}'))
-    schema = T.StructType([T.StructField("reply", WEATHER_REPLY_SCHEMA), T.StructField("whole", T.BooleanType())])
-    return payloads.withColumn("parsed", F.from_json(outer, schema, {"mode": "PERMISSIVE"})).withColumn(
-        "reply", F.when(F.col("parsed.whole"), F.col("parsed.reply"))
-    )
+    digest = F.md5("payload")
+    outer = F.concat(F.lit('{"reply":'), F.col("payload"), F.lit(',"'), digest, F.lit('":0}'))
+    whole = F.json_object_keys(outer) == F.array(F.lit("reply"), digest)
+    return payloads.withColumn("reply", F.when(whole, F.from_json("payload", WEATHER_REPLY_SCHEMA, {"mode": "PERMISSIVE"})))
 
 
 def payload_problem() -> Column:
@@ -58,28 +57,33 @@ def invalid_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def weather_json_to_rows(payloads: DataFrame) -> DataFrame:
-    """One row per hour of each valid reply: ID, local time and three readings.
+def dated_readings(payloads: DataFrame) -> DataFrame:
+    """One row per hour of each valid reply: its ID and fetch time, the entry's place, local time and three readings.
 
-    A JSON null reading gives NULL; replies fetched twice both give their rows.
+    A JSON null reading gives NULL, as does a time that cannot be read.
     """
     h = F.col("reply.hourly")
-    valid = _parsed(payloads).filter(payload_problem().isNull())
-    zipped = valid.select(
-        "payload_id",
-        F.inline(
-            F.arrays_zip(
-                h["time"].alias("t"),
-                h["temperature_2m"].alias("temperature"),
-                h["precipitation"].alias("precipitation"),
-                h["windspeed_10m"].alias("windspeed"),
-            )
-        ),
+    entries = F.arrays_zip(
+        h["time"].alias("t"),
+        h["temperature_2m"].alias("temperature"),
+        h["precipitation"].alias("precipitation"),
+        h["windspeed_10m"].alias("windspeed"),
     )
-    return zipped.select(
+    valid = _parsed(payloads).filter(payload_problem().isNull())
+    return valid.select("payload_id", "fetched_at", F.posexplode(entries).alias("entry", "reading")).select(
         "payload_id",
-        parse_local_time("t").alias("time"),
-        "temperature",
-        "precipitation",
-        "windspeed",
+        "fetched_at",
+        "entry",
+        parse_local_time("reading.t").alias("time"),
+        "reading.temperature",
+        "reading.precipitation",
+        "reading.windspeed",
     )
+
+
+def weather_json_to_rows(payloads: DataFrame) -> DataFrame:
+    """One row per hour of each valid reply: ID, local time and three readings.
+
+    A JSON null reading gives NULL; replies fetched twice both give their rows.
+    """
+    return dated_readings(payloads).select("payload_id", "time", "temperature", "precipitation", "windspeed")

@@ -23,15 +23,15 @@ _WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-_READ = {
+CSV_READ = {
     "header": "true",
     "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
 }
+_READ = {**CSV_READ, "mode": "FAILFAST"}
 
 
 def _change_texts(df: DataFrame, change) -> DataFrame:

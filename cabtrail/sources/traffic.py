@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.time import hour_of_day, hour_start
@@ -24,6 +24,11 @@ def traffic_range_extract(traffic: DataFrame, lo: dt.datetime, hi: dt.datetime)
     return filter_between(conform(traffic, TRAFFIC_SCHEMA), "data_as_of", lo, hi)
 
 
+def is_usable_reading() -> Column:
+    """Whether the sensor was well and measured moving traffic."""
+    return (F.col("status") == 0) & (F.col("speed") > 0) & ~F.isnan("speed")
+
+
 def link_hourly_speed(readings: DataFrame) -> DataFrame:
     """Per road link and hour: distinct readings, their mean speed, and faults.
 

@@ -10,7 +10,15 @@ from cabtrail.operators.heatmap import heatmap, write_heatmap_csv
 from cabtrail.plans.prepare import write_preparation
 from cabtrail.plans import preparation_jobs
 from cabtrail.schemas import RAW_TRIP_SCHEMA, WEATHER_PAYLOAD_SCHEMA, ZONE_SCHEMA
-from cabtrail.sources.lookups import load_weather_lookup, read_weather_csv, read_zone_csv, unreadable_weather_rows, weather_gaps
+from cabtrail.sources.lookups import (
+    LookupColumnError,
+    load_weather_lookup,
+    read_weather_csv,
+    read_zone_csv,
+    refresh_weather,
+    unreadable_weather_rows,
+    weather_gaps,
+)
 from cabtrail.sources.payloads import invalid_payloads, weather_json_to_rows
 from cabtrail.sources.snapshots import SECONDS, read_csv_snapshot, write_csv_snapshot
 from cabtrail.sources.traffic import area_hourly_speed
@@ -49,10 +57,10 @@ def test_weather_replies_with_text_around_the_object_are_invalid(spark):
     # Made-up replies: one whole, the others with something behind the object.
     good = '{"hourly": {"time": ["2025-01-01T00:00"], "temperature_2m": [1.5], "precipitation": [0], "windspeed_10m": [3]}}'
     t = dt.datetime(2025, 1, 1)
-    replies = [good, good + " stray", good + "," + good, good + "]", " " + good + "\n", "", "7"]
+    replies = [good, good + " stray", good + "," + good, good + "]", " " + good + "\n", "", "7", good + ',"next":1', good + ',"reply":1}']
     df = spark.createDataFrame([(i, t, 40.7, -74.0, r) for i, r in enumerate(replies)], WEATHER_PAYLOAD_SCHEMA)
     assert sorted(r.payload_id for r in weather_json_to_rows(df).collect()) == [0, 4]
-    assert sorted(r.payload_id for r in invalid_payloads(df).collect()) == [1, 2, 3, 5, 6]
+    assert sorted(r.payload_id for r in invalid_payloads(df).collect()) == [1, 2, 3, 5, 6, 7, 8]
 
 
 def test_union_by_name_keeps_duplicates(spark):
@@ -147,10 +155,38 @@ def test_prepare_from_paths_with_csv_lookups(spark, data_dir):
     assert len(raw_fences) == 11 and len(derived_fences) == 4
 
 
-def test_lookup_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "zones.csv").write_text("Zone,extra,Borough,LocationID\nHill,x,North,7\nLake,y,South,none\n")
-    found = read_zone_csv(spark, f"file://{tmp_path}/zones.csv").collect()
-    assert [(r.LocationID, r.Borough, r.Zone, r.service_zone) for r in found] == [(7, "North", "Hill", None), (None, "South", "Lake", None)]
+def test_lookup_columns_are_found_by_name_in_each_file(spark, tmp_path):
+    # Made-up zones; an empty cell is NULL, quotes keep an empty text and outer spaces.
+    (tmp_path / "a.csv").write_text('Zone,extra,Borough,LocationID,service_zone\nHill,x,North,7,""\nLake,y,South,none,\n')
+    (tmp_path / "b.csv").write_text("LocationID,service_zone,Borough,Zone\n8,S, East ,\"Bay, N/A\"\n")
+    found = read_zone_csv(spark, f"file://{tmp_path}")
+    assert found.schema.simpleString() == ZONE_SCHEMA.simpleString()
+    assert {tuple(r) for r in found.collect()} == {(7, "North", "Hill", ""), (None, "South", "Lake", None), (8, " East ", "Bay, N/A", "S")}
+    (tmp_path / "c.csv").write_text("LocationID,Borough,Zone\n9,West,Dune\n")
+    with pytest.raises(LookupColumnError, match="c.csv lacks service_zone"):
+        read_zone_csv(spark, f"file://{tmp_path}")
+    with pytest.raises(LookupColumnError, match="windspeed"):
+        read_weather_csv(spark, f"file://{tmp_path}/b.csv")
+
+
+def test_later_replies_replace_older_readings(spark, tmp_path):
+    # Made-up readings: hour 0 in the lookup only, hour 1 in both, hour 2 in three replies.
+    day, hour = dt.datetime(2025, 1, 1), dt.timedelta(hours=1)
+    lookup = spark.createDataFrame([(day, 1.0, 0.1, 5.0), (day + hour, 2.0, 0.2, 6.0)], "time timestamp_ntz, temperature double, precipitation double, windspeed double")
+    entries = [
+        (5, day, 0, day + hour, None, 0.5, 7.0),
+        (6, day + hour, 0, day + 2 * hour, 3.5, 0.0, 1.0),
+        (7, day + hour, 0, day + 2 * hour, 9.5, 0.0, 1.0),
+        (7, day + hour, 1, day + 2 * hour, 0.1 + 0.2, None, 1.0),
+        (8, day, 0, day + 2 * hour, 4.5, 0.0, 1.0),
+        (9, day, 0, None, 4.5, 0.0, 1.0),
+    ]
+    replies = spark.createDataFrame(
+        entries, "payload_id long, fetched_at timestamp_ntz, entry int, time timestamp_ntz, temperature double, precipitation double, windspeed double"
+    )
+    path = write_csv_snapshot(refresh_weather(lookup, replies), f"file://{tmp_path}/weather.csv")
+    found = {r.hour_of_day: tuple(r)[3:] for r in load_weather_lookup(read_weather_csv(spark, path)).collect()}
+    assert found == {0: (1.0, 0.1, 5.0), 1: (None, 0.5, 7.0), 2: (0.1 + 0.2, None, 1.0)}
 
 
 def test_reply_rows_serve_as_a_weather_lookup(spark, tmp_path):
