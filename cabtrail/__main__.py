@@ -14,9 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cabtrail.plans import feeds, models, preparation_jobs, reports, step_jobs
+from cabtrail.plans import demand, fares, feeds, models, preparation_jobs, reports, step_jobs
 
-MODULES = [preparation_jobs, step_jobs, reports, feeds, models]
+MODULES = [preparation_jobs, step_jobs, reports, feeds, models, demand, fares]
 
 
 def jobs() -> dict:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 1000
@@ -124,6 +124,48 @@ def exact_quantiles(
     return out
 
 
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str, probs: Sequence[float]) -> DataFrame:
+    """``keys``, ``n`` rows and the exact quantiles ``q0``, ``q1``, ... of ``column`` for every group at once.
+
+    A quantile is the value at rank ``ceil(p * n)``, as in ``exact_quantiles``; groups are those with a value.
+    Equal values of a group are counted before anything is sorted.  A group's counts are then added up by
+    order of magnitude, and only the values of the buckets that hold a quantile are put in order, so
+    no task gets all rows of a large group.
+    """
+    values = df.select(*keys, _clean(column).alias("value")).filter(F.col("value").isNotNull())
+    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("copies")).withColumn("bucket", _size_bucket(F.col("value")))
+    by_bucket, by_value = Window.partitionBy(*keys).orderBy("bucket"), Window.partitionBy(*keys, "bucket").orderBy("value")
+    buckets = counts.groupBy(*keys, "bucket").agg(F.sum("copies").alias("rows"))
+    buckets = buckets.select(
+        *keys,
+        "bucket",
+        (F.sum("rows").over(by_bucket) - F.col("rows")).alias("before"),
+        F.sum("rows").over(Window.partitionBy(*keys)).alias("n"),
+        "rows",
+    )
+    ranks = [F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1)) for p in probs]
+    holds = F.lit(False)
+    for rank in ranks:
+        holds = holds | ((rank > F.col("before")) & (rank <= F.col("before") + F.col("rows")))
+    placed = join_null_safe(counts, buckets.filter(holds).drop("rows"), [*keys, "bucket"])
+    last = F.col("before") + F.sum("copies").over(by_value)
+    placed = placed.withColumn("last", last)
+    found = [
+        F.max(F.when((rank > F.col("last") - F.col("copies")) & (rank <= F.col("last")), F.col("value"))).alias(f"q{i}")
+        for i, rank in enumerate(ranks)
+    ]
+    return placed.groupBy(*keys).agg(F.max("n").alias("n"), *found)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join on equal columns, where NULL equals NULL; the columns of ``on`` appear once."""
+    renamed = right.withColumnsRenamed({c: f"__right_{c}" for c in on})
+    same = F.lit(True)
+    for c in on:
+        same = same & left[c].eqNullSafe(renamed[f"__right_{c}"])
+    return left.join(renamed, same).drop(*[f"__right_{c}" for c in on])
+
+
 def quantiles(
     df: DataFrame,
     columns: Sequence[str],

@@ -8,6 +8,8 @@ back, which also cuts the lineage of what follows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from cabtrail.plans.prepare import (
     clean_raw,
     outputs_under,
     prepare,
+    save_fences,
     surviving,
     write_preparation,
     write_rejects,
@@ -46,14 +49,43 @@ def prepared(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT):
     return prepare(read_trips(spark, root), zones, weather, cfg, zone_rows)
 
 
+# Names the trips of an earlier preparation in the session's settings.
+SAVED_TRIPS = "spark.cabtrail.preparedTrips"
+
+
 def prepared_trips(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT) -> DataFrame:
-    """The kept, enriched trips (lazy): the input of every trip report."""
-    return prepared(spark, root, cfg).trips
+    """The kept, enriched trips: the input of every trip report.
+
+    They are read from the table that the setting ``spark.cabtrail.preparedTrips`` names, such as the
+    ``trips`` that ``write_preparation`` stored.  Without it they are prepared anew, which takes far longer
+    than most reports.
+    """
+    saved = spark.conf.get(SAVED_TRIPS, None)
+    return spark.read.parquet(saved).select(*ENRICHED_TRIP_COLUMNS) if saved else prepared(spark, root, cfg).trips
+
+
+def save_prepared_trips(spark: SparkSession, root: str) -> str:
+    """Prepare the trips in ``root``, write them with their rejects and fences, and return the path of the trips."""
+    return write_preparation(prepared(spark, root), new_work_folder(spark, "prepared_trips")).trips
 
 
-def clean_trips(spark: SparkSession, root: str) -> DataFrame:
+def save_period_fences(spark: SparkSession, root: str, cfg: PrepareConfig, path: str) -> str:
+    """Fit the fences of both passes to the trips of ``cfg``'s period and save them at ``path`` for later deliveries."""
+    save_fences(spark, prepared(spark, root, cfg), path)
+    return path
+
+
+def clean_trips_keep_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Raw cleaning pass that keeps trips with a toll or fee that most trips don't pay.
+
+    A column whose quartiles are equal has no fences there, only its minimum.
+    """
+    return clean_trips(spark, root, replace(DEFAULT, zero_iqr="skip"))
+
+
+def clean_trips(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT) -> DataFrame:
     """Raw cleaning pass; writes kept rows and the quarantine as separate tables."""
-    prep = clean_raw(read_trips(spark, root), DEFAULT)
+    prep = clean_raw(read_trips(spark, root), cfg)
     folder = new_work_folder(spark, "clean_trips")
     kept = surviving(prep.tagged).select(*RAW_TRIP_COLUMNS)
     kept.write.mode("overwrite").parquet(f"{folder}/kept")

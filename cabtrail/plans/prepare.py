@@ -23,9 +23,9 @@ broadcast (their size is checked), so trip rows are never shuffled.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail import functions as fx
@@ -329,22 +329,25 @@ def bounds_only(rules) -> list[Fence]:
     return [Fence(r.column, float("nan"), float("nan"), float("nan"), -inf, inf, r.min, r.max) for r in rules]
 
 
-def prepare_rowwise(
+def prepare_with_fences(
     trips: DataFrame,
     zones: DataFrame,
     weather_lookup: DataFrame,
+    raw_fences: list[Fence],
+    derived_fences: list[Fence],
     cfg: PrepareConfig = PrepareConfig(),
     zone_rows: int | None = None,
     weather_rows: int | None = None,
 ) -> Preparation:
-    """The stages that look at one row alone: every rule but the quartile fences.
+    """All stages of ``prepare`` with fences that are already known.
 
-    Needs no aggregate, so it runs on a stream as well as on a table.
+    Every row is judged by itself, with no aggregate over the trips, so this runs on a stream
+    or a part of the deliveries as well as on a table, and a row's fate never depends on other rows.
     """
     tagged = start_tagging(in_period(trips, cfg))
     tagged = judge_missing(tagged, "missing", cfg.raw_required)
     tagged = fill_missing_optional(tagged, cfg.raw_fill, cfg.fill_value)
-    tagged = judge_range(tagged, "raw_range", bounds_only(cfg.raw_rules))
+    tagged = judge_range(tagged, "raw_range", raw_fences)
     tagged = judge_passengers(tagged, "passengers")
     out = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
     out = add_time_features(out)
@@ -360,9 +363,48 @@ def prepare_rowwise(
     out = add_model_features(prune_columns(out))
     out = judge_missing(out, "derived_missing", cfg.derived_required)
     out = fill_missing_optional(out, cfg.derived_fill, cfg.fill_value)
-    out = judge_range(out, "derived_range", bounds_only(cfg.derived_rules))
+    out = judge_range(out, "derived_range", derived_fences)
     out = judge_passengers(out, "derived_passengers")
-    return Preparation(out)
+    return Preparation(out, raw_fences, derived_fences)
+
+
+def prepare_rowwise(
+    trips: DataFrame,
+    zones: DataFrame,
+    weather_lookup: DataFrame,
+    cfg: PrepareConfig = PrepareConfig(),
+    zone_rows: int | None = None,
+    weather_rows: int | None = None,
+) -> Preparation:
+    """The stages of ``prepare`` with each rule's own minimum and maximum instead of quartile fences."""
+    raw, derived = bounds_only(cfg.raw_rules), bounds_only(cfg.derived_rules)
+    out = prepare_with_fences(trips, zones, weather_lookup, raw, derived, cfg, zone_rows, weather_rows)
+    return Preparation(out.tagged)
+
+
+SAVED_FENCES = (
+    "pass string, place int, column string, q1 double, q3 double, iqr double, lower double, upper double, "
+    "min_bound double, max_bound double"
+)
+
+
+def save_fences(spark: SparkSession, prep: Preparation, path: str) -> None:
+    """Write the fences of both passes to ``path``, so that later deliveries are judged by the same ones."""
+    rows = [
+        {"pass": name, "place": i, **asdict(fence)}
+        for name, fences in (("raw", prep.raw_fences), ("derived", prep.derived_fences))
+        for i, fence in enumerate(fences)
+    ]
+    rows = [{k: float(v) if isinstance(v, int) and k != "place" else v for k, v in r.items()} for r in rows]
+    spark.createDataFrame(rows, SAVED_FENCES).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_fences(spark: SparkSession, path: str) -> tuple[list[Fence], list[Fence]]:
+    """The fences of the raw and of the derived pass that ``save_fences`` wrote."""
+    rows = sorted(spark.read.schema(SAVED_FENCES).parquet(path).collect(), key=lambda r: r.place)
+    names = [f.name for f in fields(Fence)]
+    raw, derived = ([Fence(**{n: r[n] for n in names}) for r in rows if r["pass"] == kind] for kind in ("raw", "derived"))
+    return raw, derived
 
 
 def enriched_before_derived(
@@ -389,7 +431,9 @@ def outputs_under(root: str) -> PreparationOutputs:
 
 def write_rejects(prep: Preparation, out: PreparationOutputs) -> None:
     """Overwrite both reject tables."""
-    prep.raw_rejects.write.mode("overwrite").partitionBy(STAGE).parquet(out.raw_rejects)
+    # Whatever the session's mode: stages that reject nothing this time must not keep their old rejects.
+    whole = {"partitionOverwriteMode": "static"}
+    prep.raw_rejects.write.mode("overwrite").options(**whole).partitionBy(STAGE).parquet(out.raw_rejects)
     prep.derived_rejects.write.mode("overwrite").parquet(out.derived_rejects)
 
 
@@ -401,7 +445,7 @@ def write_preparation(prep: Preparation, root: str, partition_by_date: bool = Fa
     cheaper at scale than spilling the whole tagged table to executor disks.
     """
     out = outputs_under(root)
-    writer = prep.trips.write.mode("overwrite")
+    writer = prep.trips.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by_date:
         writer = writer.partitionBy("date")
     writer.parquet(out.trips)

@@ -1,4 +1,4 @@
-"""The incremental jobs: ingest, traffic range, row-wise enrichment, hourly pickups."""
+"""The incremental jobs: loading and preparing trip files, hourly pickups, and the traffic feed."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.time import hour_start, local_time
 from cabtrail.operators.enrich import MAX_BROADCAST_ROWS, check_lookup, sized_for_join
-from cabtrail.plans.prepare import PrepareConfig, prepare_rowwise
-from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRAFFIC_SCHEMA
-from cabtrail.sources.traffic import traffic_range_extract
+from cabtrail.plans.prepare import PrepareConfig, load_fences, prepare_rowwise, prepare_with_fences
+from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, ENRICHED_TRIP_SCHEMA, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRAFFIC_SCHEMA
+from cabtrail.sources.traffic import is_usable_reading, traffic_range_extract
 from cabtrail.sources.trips import conform
 from cabtrail.streaming.runner import landing_stream, run_available
 
@@ -133,3 +133,69 @@ def stream_hourly_pickups(
     run_available(writer, checkpoint)
     return latest_counts(spark, target, ["hour_start", "pickup_borough"], "trips")
 
+
+
+def _write_prepared(spark_paths, lookups, fences, cfg):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Folders are replaced if the batch runs again after a failure, so each row is stored once.
+        prep = prepare_with_fences(batch, lookups[0], lookups[1], *fences, cfg, *lookups[2:])
+        for table, path in zip((prep.trips, prep.quarantine), spark_paths):
+            table.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def stream_prepare_trips(
+    spark: SparkSession,
+    landing: str,
+    zones: DataFrame,
+    weather_lookup: DataFrame,
+    fences: str,
+    target: str,
+    checkpoint: str,
+    cfg: PrepareConfig = PrepareConfig(),
+    pattern: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Prepare trip files fully as they land, with the fences saved at ``fences`` by an earlier preparation.
+
+    Nothing is fitted on landed rows, so published trips never change and the order of the files
+    doesn't matter.  Kept trips go to ``target/trips`` and rejected rows, as delivered and with stage and
+    reason, to ``target/quarantine``; together they are the landed rows of the period.  Returns the kept trips.
+    """
+    zone_rows = check_lookup(zones, ["LocationID"], "zone lookup")
+    weather_rows = check_lookup(weather_lookup, ["date", "hour_of_day"], "weather lookup")
+    write = _write_prepared(
+        (f"{target}/trips", f"{target}/quarantine"),
+        (zones, weather_lookup, zone_rows, weather_rows),
+        load_fences(spark, fences),
+        cfg,
+    )
+    trips = landing_stream(spark, landing, RAW_TRIP_SCHEMA, pattern, max_files_per_trigger)
+    run_available(trips.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.schema(ENRICHED_TRIP_SCHEMA).parquet(f"{target}/trips").select(*ENRICHED_TRIP_COLUMNS)
+
+
+LINK_STATUS = ["data_as_of", "reading_id", "speed", "travel_time", "borough", "link_name"]
+
+
+def stream_link_status(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    pattern: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The latest usable reading of every road link from the landing traffic feed.
+
+    State holds one reading for each link: that with the latest time, then the highest ID.  A late
+    reading or a republished copy is never greater, so it changes nothing.  Each micro-batch stores
+    the links it changed; the greatest reading stored for a link is its current one.
+    """
+    readings = landing_stream(spark, landing, TRAFFIC_SCHEMA, pattern, max_files_per_trigger)
+    usable = readings.filter(is_usable_reading() & F.col("data_as_of").isNotNull())
+    latest = usable.groupBy("link_id").agg(F.max(F.struct(*LINK_STATUS)).alias("reading"))
+    run_available(latest.writeStream.outputMode("update").foreachBatch(_write_updates(target)), checkpoint)
+    stored = spark.read.parquet(target).groupBy("link_id").agg(F.max("reading").alias("reading"))
+    return stored.select("link_id", *[f"reading.{c}" for c in ("reading_id", "data_as_of", *LINK_STATUS[2:])])

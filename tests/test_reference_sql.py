@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cabtrail.plans import feeds, preparation_jobs, reports, step_jobs
+from cabtrail.plans import demand, fares, feeds, preparation_jobs, reports, step_jobs
 from cabtrail.plans.reference_sql import reference_sql
 from compare import assert_same_rows
 
@@ -52,6 +52,13 @@ CASES = [
     (feeds.traffic_range_extract, "traffic_period_readings"),
     (feeds.traffic_speed_by_borough_hour, "traffic_speed_by_borough_hour"),
     (feeds.traffic_link_hourly_speed, "traffic_link_hourly_speed"),
+    (feeds.refresh_weather_lookup, "refreshed_weather_lookup"),
+    (preparation_jobs.clean_trips_keep_fees, "clean_trips_with_rare_fees"),
+    (fares.route_fare_outliers, "route_fare_outliers"),
+    (demand.zone_taxi_balance, "zone_taxi_balance"),
+    (demand.shared_ride_potential, "shared_ride_potential"),
+    (demand.borough_daily_trends, "borough_daily_trends"),
+    (demand.trip_dashboard_cube, "trip_dashboard_cube"),
 ]
 
 

@@ -6,9 +6,13 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from cabtrail.plans.prepare import PrepareConfig, load_fences, prepare, save_fences
 from cabtrail.schemas import RAW_TRIP_SCHEMA, TRAFFIC_SCHEMA
+from cabtrail.sources.lookups import load_weather_lookup
+from cabtrail.sources.tables import read_trips, read_weather, read_zones
 from cabtrail.sources.trips import conform
 from cabtrail.streaming import jobs
 
@@ -91,3 +95,41 @@ def test_files_with_old_time_stamps_are_loaded(spark):
     for path in glob.glob(f"{landing}/jan/*.parquet"):
         os.utime(path, (month_ago, month_ago))
     assert jobs.ingest_new_files(spark, landing, target, ckpt).count() == 2
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_streamed_preparation_equals_the_whole_one(spark, data_dir, backwards):
+    # With fences saved from the same trips, landing them file by file gives what one preparation gives.
+    tables, root = os.path.join(data_dir, "sf0.001"), fresh()
+    trips, weather = read_trips(spark, tables), load_weather_lookup(read_weather(spark, tables)).checkpoint()
+    zones, cfg = read_zones(spark, tables), PrepareConfig(zero_iqr="skip")
+    whole = prepare(trips, zones, weather, cfg)
+    save_fences(spark, whole, f"{root}/fences")
+    assert load_fences(spark, f"{root}/fences") == (whole.raw_fences, whole.derived_fences)
+    files = sorted((r[0] for r in trips.select("source_file").distinct().collect()), reverse=backwards)
+    for i, landed in enumerate((files[: len(files) // 2], files[len(files) // 2 :], [])):
+        if landed:
+            land(trips.filter(F.col("source_file").isin(landed)), f"{root}/landing/{i}")
+        kept = jobs.stream_prepare_trips(spark, f"{root}/landing", zones, weather, f"{root}/fences", f"{root}/out", f"{root}/ckpt", cfg)
+    for found, wanted in ((kept, whole.trips), (spark.read.parquet(f"{root}/out/quarantine").drop("batch_id"), whole.quarantine)):
+        assert found.count() == wanted.count() > 0
+        assert found.exceptAll(wanted).count() == 0
+
+
+def test_link_status_keeps_the_latest_reading(spark):
+    # Made-up readings: a fault, a stalled sensor, one without time, a tie in time, a late one and a copy.
+    root, noon = fresh(), dt.datetime(2025, 1, 1, 12)
+
+    def reading(rid, link, minutes, speed=30.0, status=0, borough="Alder Point"):
+        when = None if minutes is None else noon + dt.timedelta(minutes=minutes)
+        return (rid, link, speed, 60, status, when, "40.1,-73.9", "Agency", borough, " Link ")
+
+    newest = [reading(5, 1, 10, 31.0), reading(6, 1, 10, 32.0, borough=None), reading(9, 1, 20, status=-101), reading(10, 1, 30, 0.0)]
+    late = [reading(2, 1, 5), reading(6, 1, 10, 32.0, borough=None), reading(7, 2, None), reading(8, 1, 40, float("nan")), reading(3, 3, 0)]
+    for n, batch in enumerate((newest, late, [])):
+        if batch:
+            land(spark.createDataFrame(batch, TRAFFIC_SCHEMA), f"{root}/landing/{n}")
+        found = jobs.stream_link_status(spark, f"{root}/landing", f"{root}/links", f"{root}/ckpt")
+    rows = {tuple(r) for r in found.collect()}
+    ten = noon + dt.timedelta(minutes=10)
+    assert rows == {(1, 6, ten, 32.0, 60, None, " Link "), (3, 3, noon, 30.0, 60, "Alder Point", " Link ")}
