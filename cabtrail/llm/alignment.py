@@ -12,7 +12,7 @@ there into groups that both tokenizers spell in full.
 from __future__ import annotations
 
 import json
-import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate
@@ -23,57 +23,78 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cabtrail.llm.batches import map_slices, texts_of
-from cabtrail.llm.byte_bpe import read_bytes
-from cabtrail.llm.pieces import WordMemo
+from cabtrail.llm.batches import map_slices, slices, texts_of
+from cabtrail.llm.byte_bpe import ByteBpe, read_bytes
 from cabtrail.llm.token_counts import byte_letters
 from cabtrail.session import new_work_folder
 
 # Pairs of ids whose counts go to every task at once (16 bytes each).
 PAIRS_AT_ONCE = 4_000_000
+# Words whose pieces a worker remembers, about 150 bytes each.
+WORDS_KEPT = 400_000
 # Links that a task counts at once.
-LINKS_AT_ONCE = 4_000_000
+LINKS_AT_ONCE = 2_000_000
 
 
 class ByteLevelSide:
-    """A byte-level BPE vocabulary of the tokenizers library; it reads a space and the text."""
+    """A byte-level BPE vocabulary in the JSON form of the tokenizers library; it reads a space and the text."""
+
+    # Merging bytes never changes them.
+    keeps_bytes = True
 
     def __init__(self, content: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        tokenizer = Tokenizer.from_str(content.decode())
-        tokenizer.encode_special_tokens = True
+        spec = json.loads(content)
         letters = byte_letters()
-        added = {t["content"] for t in json.loads(content)["added_tokens"]}
-        self.pieces = [b""] * tokenizer.get_vocab_size()
-        for piece, i in tokenizer.get_vocab().items():
-            self.pieces[i] = piece.encode() if piece in added else bytes(letters[c] for c in piece)
-        self.words = WordMemo(
-            lambda chunks: [
-                np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            ]
-        )
+        added = {t["content"] for t in spec["added_tokens"]}
+        vocabulary = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in added}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        made = [vocabulary[bytes(letters[c] for c in left + right)] for left, right in merges]
+        if sorted(vocabulary.values()) != list(range(len(vocabulary))) or made != sorted(made):
+            raise ValueError("ids must run from 0 in order of the merges")
+        # Ids in order of the merges are ranks.
+        self.pieces = sorted(vocabulary, key=vocabulary.get)
+        self.lengths = np.array([len(p) for p in self.pieces])
+        self.bpe = ByteBpe(self.pieces)
+        self.bpe.encode.limit = 80_000_000
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(packed, np.uint32) for packed in self.words([" " + text for text in texts])]
+        return [np.frombuffer(packed, np.uint32) for packed in self.bpe.encode([" " + text for text in texts])]
 
 
 class SentencePieceSide:
-    """A sentencepiece model with byte fallback; it puts the space in front itself."""
+    """A sentencepiece model with byte fallback; it puts the space in front itself.
+
+    Where no piece has a space behind other characters, merging never joins two words, so words are
+    encoded once and remembered.
+    """
+
+    # A model may normalise text, and it writes spaces as a letter that a text can hold too.
+    keeps_bytes = False
 
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        ids = range(self.model.get_piece_size())
-        self.pieces = [
-            bytes([int(self.model.id_to_piece(i)[3:-1], 16)])
-            if self.model.is_byte(i)
-            else self.model.id_to_piece(i).replace("▁", " ").encode()
-            for i in ids
-        ]
+        texts = [self.model.id_to_piece(i).replace("▁", " ") for i in range(self.model.get_piece_size())]
+        self.pieces = [bytes([int(t[3:-1], 16)]) if self.model.is_byte(i) else t.encode() for i, t in enumerate(texts)]
+        self.lengths = np.array([len(p) for p in self.pieces])
+        self.by_word = not any(" " in t.lstrip(" ") for t in texts)
+        self.words: dict[str, bytes] = {}
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.uint32) for ids in self.model.encode(texts, num_threads=1)]
+        # Spaces that touch can merge with each other, as can a letter that is written like one.
+        split = [text.split(" ") if self.by_word and "▁" not in text else [""] for text in texts]
+        split = [None if "" in words else words for words in split]
+        new = list({word for words in split if words for word in words if word not in self.words})
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+            new = list({word for words in split if words for word in words})
+        self.words.update(zip(new, self.encode_whole(new)))
+        others = iter(self.encode_whole([text for text, words in zip(texts, split) if not words]))
+        packed = [b"".join(map(self.words.__getitem__, words)) if words else next(others) for words in split]
+        return [np.frombuffer(p, np.uint32) for p in packed]
 
 
 @lru_cache(maxsize=4)
@@ -118,9 +139,9 @@ def rendered(content_a: bytes, content_b: bytes) -> tuple[np.ndarray, np.ndarray
     return texts[0], texts[1]
 
 
-def _laid_out(tokens: list[np.ndarray], pieces: list[bytes]) -> tuple[np.ndarray, pd.DataFrame]:
+def _laid_out(tokens: list[np.ndarray], lengths: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
     ids = np.concatenate([*tokens, np.zeros(0, np.uint32)]).astype(np.int64)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))[ids]
+    lengths = lengths[ids]
     ends = np.cumsum(lengths)
     rows = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
     return ids, pd.DataFrame({"row": rows, "start": ends - lengths, "end": ends, "token": np.arange(len(ids))})
@@ -132,10 +153,11 @@ def align(content_a: bytes, content_b: bytes, texts: list[str]) -> Aligned:
     tokens = [s.encode(texts) for s in sides]
     for i, text in enumerate(texts):
         whole = b" " + text.encode()
-        if not text or any(b"".join(map(s.pieces.__getitem__, t[i].tolist())) != whole for s, t in zip(sides, tokens)):
+        spelled = (b"".join(map(s.pieces.__getitem__, t[i].tolist())) for s, t in zip(sides, tokens) if not s.keeps_bytes)
+        if not text or any(s != whole for s in spelled):
             for t in tokens:
                 t[i] = t[i][:0]
-    (ids_a, a), (ids_b, b) = (_laid_out(t, s.pieces) for t, s in zip(tokens, sides))
+    (ids_a, a), (ids_b, b) = (_laid_out(t, s.lengths) for t, s in zip(tokens, sides))
     pairs = overlaps(a, b)
     together = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("token_a")
     last_a, last_b = together["token_a"].to_numpy(), together["token_b"].to_numpy()
@@ -212,7 +234,7 @@ def link_counts(aligned: DataFrame, size_b: int) -> DataFrame:
 
 
 def _add_counts(links, counts, best, batches):
-    for batch in batches:
+    for batch in slices(batches):
         found = [np.frombuffer(packed.as_buffer(), "<i8") for packed in batch.column("links")]
         ends = np.cumsum([0, *map(len, found)])
         flat = np.concatenate([*found, np.zeros(0, np.int64)])
