@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache, partial
 
 import numpy as np
@@ -64,9 +65,16 @@ def folds_case(content: bytes) -> bool:
     return '"Lowercase"' in json.dumps(json.loads(content)["normalizer"])
 
 
+# Marks that the tokenizer may join to the letter before them; some letters have a joined form in one case only.
+MARKS = re.compile("[\u0300-\u036f]")
+
+
 def folded(text: str) -> str:
-    """The text with A-Z in lower case, unless that could make a special token such as ``<|end|>`` of it."""
-    return text if "<|" in text else text.encode().lower().decode()
+    """The text with A-Z in lower case where that can't change its ids.
+
+    It could make a special token such as ``<|end|>``, or part a letter from its mark.
+    """
+    return text if "<|" in text or not text.isascii() and MARKS.search(text) else text.encode().lower().decode()
 
 
 @lru_cache(maxsize=2)
@@ -139,7 +147,7 @@ def write_token_files(
     """Tokenize every text, append ``end_id`` and write the files to the new folder ``path``.
 
     A null or empty text is its end id alone.  Rows with a null id come first;
-    rows that share an id stand side by side, ordered by their coded ids.  Other columns are
+    rows that share an id stand side by side, ordered by their ids.  Other columns are
     not read, whatever their names.  The ids are kept once under the session's
     shared work folder, as they are needed for the counts and for the coding.
     """
@@ -162,13 +170,13 @@ def write_token_files(
         counts[row.token_id] = row.n
     lengths = code_lengths(counts)
     spark.createDataFrame([(lengths.tobytes(),)], "code_bits binary").coalesce(1).write.parquet(f"{path}/code")
+    # Sorted before they are coded: finding the ranges reads the rows once more, which would code them twice.
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.octet_length("ids"), "ids")
     coded = map_slices(
-        tokens, partial(_code, lengths.tobytes(), kind), "doc_id long, n_tokens long, bits binary, checkpoints binary"
+        ordered, partial(_code, lengths.tobytes(), kind), "doc_id long, n_tokens long, bits binary, checkpoints binary"
     )
     (
-        coded.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "n_tokens", "bits")
-        .mapInArrow(_number, FILE_ROW)
+        coded.mapInArrow(_number, FILE_ROW)
         .write.option("compression", "none")
         .parquet(f"{path}/tokens")
     )
