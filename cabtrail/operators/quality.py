@@ -146,7 +146,7 @@ def fill_value(df: DataFrame, column: str, value: float) -> Column:
     c = F.col(column)
     dtype = df.schema[column].dataType
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(c.isNull() | F.isnan(c), F.lit(value).cast(dtype)).otherwise(c)
+        return F.coalesce(F.nanvl(c, F.lit(value).cast(dtype)), F.lit(value).cast(dtype))
     return F.coalesce(c, F.lit(value).cast(dtype))
 
 

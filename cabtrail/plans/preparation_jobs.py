@@ -38,15 +38,15 @@ from cabtrail.sources.trips import scan_trip_files
 DEFAULT = PrepareConfig()
 
 
-def prepared(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT):
-    """Fit both passes over the tables in ``root``; lazy kept and rejected frames.
+def prepared(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT, keep_delivered: bool = True):
+    """Fit both passes over the tables in ``root``; lazy kept and rejected frames (see ``prepare``).
 
     The weather lookup is an aggregate of the raw readings; it is written once
     to the checkpoint folder so that each pass broadcasts it from a plain scan.
     """
     weather = load_weather_lookup(read_weather(spark, root)).checkpoint(eager=True)
     zones, zone_rows = checked_zone_lookup(read_zones(spark, root))
-    return prepare(read_trips(spark, root), zones, weather, cfg, zone_rows)
+    return prepare(read_trips(spark, root), zones, weather, cfg, zone_rows, keep_delivered)
 
 
 # Names the trips of an earlier preparation in the session's settings.
@@ -61,7 +61,9 @@ def prepared_trips(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT)
     than most reports.
     """
     saved = spark.conf.get(SAVED_TRIPS, None)
-    return spark.read.parquet(saved).select(*ENRICHED_TRIP_COLUMNS) if saved else prepared(spark, root, cfg).trips
+    if saved:
+        return spark.read.parquet(saved).select(*ENRICHED_TRIP_COLUMNS)
+    return prepared(spark, root, cfg, keep_delivered=False).trips
 
 
 def save_prepared_trips(spark: SparkSession, root: str) -> str:
@@ -71,7 +73,7 @@ def save_prepared_trips(spark: SparkSession, root: str) -> str:
 
 def save_period_fences(spark: SparkSession, root: str, cfg: PrepareConfig, path: str) -> str:
     """Fit the fences of both passes to the trips of ``cfg``'s period and save them at ``path`` for later deliveries."""
-    save_fences(spark, prepared(spark, root, cfg), path)
+    save_fences(spark, prepared(spark, root, cfg, keep_delivered=False), path)
     return path
 
 
@@ -87,7 +89,7 @@ def clean_trips(spark: SparkSession, root: str, cfg: PrepareConfig = DEFAULT) ->
     """Raw cleaning pass; writes kept rows and the quarantine as separate tables."""
     prep = clean_raw(read_trips(spark, root), cfg)
     folder = new_work_folder(spark, "clean_trips")
-    kept = surviving(prep.tagged).select(*RAW_TRIP_COLUMNS)
+    kept = surviving(prep.judged).select(*RAW_TRIP_COLUMNS)
     kept.write.mode("overwrite").parquet(f"{folder}/kept")
     prep.quarantine.write.mode("overwrite").partitionBy(STAGE).parquet(f"{folder}/quarantine")
     return spark.read.schema(kept.schema).parquet(f"{folder}/kept")
@@ -136,12 +138,12 @@ def iqr_fences(spark: SparkSession, root: str) -> DataFrame:
 
 def preparation_fences(spark: SparkSession, root: str) -> DataFrame:
     """Fences of both passes, with the pass each belongs to."""
-    return prepared(spark, root).fences()
+    return prepared(spark, root, keep_delivered=False).fences()
 
 
 def fare_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Average fare by pickup hour and weekday over trips kept by the raw pass."""
-    kept = surviving(clean_raw(read_trips(spark, root), DEFAULT).tagged)
+    kept = surviving(clean_raw(read_trips(spark, root), DEFAULT).judged)
     cells = kept.select(
         fx.hour_of_day("tpep_pickup_datetime").alias("hour_of_day"),
         fx.day_of_week("tpep_pickup_datetime").alias("day_of_week"),

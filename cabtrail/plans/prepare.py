@@ -18,6 +18,10 @@ so kept plus quarantined rows always equal the period's rows.  Quartiles of
 each cleaning pass are fitted once over the rows that reach it and inlined as
 literals, so kept and rejected rows share them.  Lookups are joined by
 broadcast (their size is checked), so trip rows are never shuffled.
+
+Trips that pass the first four stages are enriched once and stored in the shared
+work folder.  The second pass fits its fences to four columns of that table, and
+both kept trips and its rejects are read from there.
 """
 
 from __future__ import annotations
@@ -43,6 +47,7 @@ from cabtrail.operators.quality import (
 )
 from cabtrail.operators.relational import excluded_borough_reason, filter_period, in_service_area, rename_columns
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS
+from cabtrail.session import new_work_folder
 from cabtrail.sources.trips import conform
 
 STAGE = "reject_stage"
@@ -84,21 +89,24 @@ def _pass_col(stage: str) -> str:
 
 
 def judge(df: DataFrame, stage: str, passes: Column, reason: Column | None) -> DataFrame:
-    """Record whether each row passes a stage and, where it doesn't, the ``reason``."""
+    """Record whether each row passes a stage and the ``reason`` if it doesn't, NULL for rows that pass."""
     reason = reason if reason is not None else F.lit(None).cast("string")
     return df.withColumns({_pass_col(stage): F.coalesce(passes, F.lit(False)), _reason_col(stage): reason})
 
 
 RAW_STAGES = ("missing", "raw_range", "passengers", "zone")
-DERIVED_STAGES = ("derived_range", "derived_missing", "derived_passengers")
 
 
-def passing(df: DataFrame, stages: tuple[str, ...] = STAGES) -> Column:
-    """True for rows that pass all of ``stages`` that have judged them so far."""
+def judged_by(df: DataFrame) -> list[str]:
+    """The stages whose verdicts the rows carry, in order."""
+    return [s for s in STAGES if _pass_col(s) in df.columns]
+
+
+def passing(df: DataFrame) -> Column:
+    """True for rows that pass every stage that has judged them so far."""
     keep = F.lit(True)
-    for s in stages:
-        if _pass_col(s) in df.columns:
-            keep = keep & F.col(_pass_col(s))
+    for s in judged_by(df):
+        keep = keep & F.col(_pass_col(s))
     return keep
 
 
@@ -107,21 +115,22 @@ def surviving(df: DataFrame) -> DataFrame:
     return df.filter(passing(df))
 
 
-def with_reject_columns(df: DataFrame, only: tuple[str, ...] = STAGES) -> DataFrame:
+def with_reject_columns(df: DataFrame) -> DataFrame:
     """Collapse the stages' verdicts into ``reject_stage`` and ``reject_reason``.
 
-    ``only`` limits the verdict to some stages, so that a plan which needs
-    just those never computes the later ones.
+    The first reason travels as ``stage:reason``, so that no test is worked out once for the stage and
+    again for the reason.
     """
-    judged = [s for s in STAGES if _pass_col(s) in df.columns]
-    stage = reason = F.lit(None).cast("string")
-    for s in reversed([s for s in judged if s in only]):
-        failed = ~F.col(_pass_col(s))
-        label = s.removeprefix("derived_") if s in ("derived_missing", "derived_passengers") else s
-        stage = F.when(failed, F.lit(label)).otherwise(stage)
-        reason = F.when(failed, F.col(_reason_col(s))).otherwise(reason)
-    done = [name(s) for s in judged for name in (_pass_col, _reason_col)]
-    return df.withColumns({STAGE: stage, REASON: reason}).drop(*done)
+    labels = {s: s.removeprefix("derived_") if s in ("derived_missing", "derived_passengers") else s for s in STAGES}
+    reasons = [F.concat(F.lit(f"{labels[s]}:"), F.col(_reason_col(s))) for s in judged_by(df)]
+    done = [name(s) for s in judged_by(df) for name in (_pass_col, _reason_col)]
+    stage = F.substring_index("__verdict", ":", 1)
+    reason = F.substring("__verdict", F.length(stage) + 2, F.length("__verdict"))
+    return (
+        df.withColumn("__verdict", F.coalesce(*reasons))
+        .withColumns({STAGE: stage, REASON: reason})
+        .drop("__verdict", *done)
+    )
 
 
 def in_period(trips: DataFrame, cfg: PrepareConfig = PrepareConfig()) -> DataFrame:
@@ -143,7 +152,8 @@ def judge_range(df: DataFrame, stage: str, fences: list[Fence]) -> DataFrame:
 
 
 def judge_passengers(df: DataFrame, stage: str, column: str = "passenger_count") -> DataFrame:
-    return judge(df, stage, F.col(column) > 0, F.lit(column))
+    passes = F.col(column) > 0
+    return judge(df, stage, passes, F.when(~F.coalesce(passes, F.lit(False)), F.lit(column)))
 
 
 def tag_raw_pass(tagged: DataFrame, cfg: PrepareConfig) -> tuple[DataFrame, list[Fence]]:
@@ -189,7 +199,9 @@ def add_time_features(df: DataFrame) -> DataFrame:
     return df.withColumn("speed_mph", fx.speed_mph("distance_miles", "trip_duration_min"))
 
 
-def add_weather(df: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig) -> DataFrame:
+def add_weather(
+    df: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig, weather_rows: int | None = None
+) -> DataFrame:
     """The pickup hour's readings by exact date and hour; none gives NULLs."""
     return join_on_keys(
         df,
@@ -198,6 +210,7 @@ def add_weather(df: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig) ->
         ["temperature", "precipitation", "windspeed"],
         cfg.max_broadcast_rows,
         "weather lookup",
+        weather_rows,
     )
 
 
@@ -237,64 +250,61 @@ def tag_derived_pass(tagged: DataFrame, cfg: PrepareConfig) -> tuple[DataFrame,
 
 
 def enrich(
-    tagged: DataFrame,
-    zones: DataFrame,
-    weather_lookup: DataFrame,
-    cfg: PrepareConfig,
-    zone_rows: int | None = None,
+    judged: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig, weather_rows: int | None = None
 ) -> DataFrame:
-    """Standard names, zones, time features, weather, pruning and model features."""
-    out = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
-    out = add_time_features(out)
-    out = add_weather(out, weather_lookup, cfg)
-    out = prune_columns(out)
-    return add_model_features(out)
+    """Time features, weather, summed fees and model features of the rows that no stage has rejected so far."""
+    reached = surviving(judged)
+    marks = [name(s) for s in RAW_STAGES for name in (_pass_col, _reason_col)]
+    out = add_weather(add_time_features(reached.drop(*marks)), weather_lookup, cfg, weather_rows)
+    return add_model_features(prune_columns(out))
 
 
 @dataclass
 class Preparation:
-    """The tagged rows of one preparation run and the fences of both passes."""
+    """The rows of one preparation run and the fences of both passes.
 
-    tagged: DataFrame
+    ``judged`` holds every in-period row with the verdicts of the raw stages, ``reached`` the enriched
+    rows that passed them, with the verdicts of the derived ones (None where only the raw pass ran).
+    """
+
+    judged: DataFrame
+    reached: DataFrame | None = None
     raw_fences: list[Fence] = field(default_factory=list)
     derived_fences: list[Fence] = field(default_factory=list)
 
     @property
     def outcomes(self) -> DataFrame:
-        """Every in-period row with ``reject_stage`` and ``reject_reason`` (NULL if kept)."""
-        return with_reject_columns(self.tagged)
+        """Every in-period row as delivered, with ``reject_stage`` and ``reject_reason`` (NULL if kept)."""
+        reached = with_reject_columns(self.reached).select(f"{DELIVERED}.*", STAGE, REASON)
+        return self.raw_rejects.unionByName(reached)
 
     @property
     def trips(self) -> DataFrame:
         """Kept trips: the 33 enriched columns."""
-        return surviving(self.tagged).select(*ENRICHED_TRIP_COLUMNS)
+        return surviving(self.reached).select(*ENRICHED_TRIP_COLUMNS)
 
     @property
     def quarantine(self) -> DataFrame:
         """Every rejected in-period row as delivered, with stage and reason."""
-        rejected = self.tagged.filter(~passing(self.tagged))
-        return with_reject_columns(rejected).select(f"{DELIVERED}.*", STAGE, REASON)
+        if self.reached is None:
+            return self.raw_rejects
+        return self.raw_rejects.unionByName(self.derived_rejects.select(f"{DELIVERED}.*", STAGE, REASON))
 
     @property
     def raw_rejects(self) -> DataFrame:
-        """Rejects of the raw-schema stages, as delivered.
-
-        Decided by those stages alone, so the weather join and derived
-        features are pruned from the plan.
-        """
-        rejected = self.tagged.filter(~passing(self.tagged, RAW_STAGES))
-        return with_reject_columns(rejected, RAW_STAGES).select(f"{DELIVERED}.*", STAGE, REASON)
+        """Rejects of the raw-schema stages, as delivered."""
+        rejected = self.judged.filter(~passing(self.judged))
+        return with_reject_columns(rejected).select(f"{DELIVERED}.*", STAGE, REASON)
 
     @property
     def derived_rejects(self) -> DataFrame:
         """Rejects of the derived pass in the enriched schema, with the delivered values."""
-        reached = self.tagged.filter(passing(self.tagged, RAW_STAGES))
-        rejected = reached.filter(~passing(reached, DERIVED_STAGES))
-        return with_reject_columns(rejected, DERIVED_STAGES).select(*ENRICHED_TRIP_COLUMNS, STAGE, REASON, DELIVERED)
+        rejected = self.reached.filter(~passing(self.reached))
+        return with_reject_columns(rejected).select(*ENRICHED_TRIP_COLUMNS, STAGE, REASON, DELIVERED)
 
     def fences(self):
         """Fences of both passes, one row per ruled column, with the pass name."""
-        spark = self.tagged.sparkSession
+        spark = self.judged.sparkSession
         raw = fences_frame(spark, self.raw_fences).withColumn("pass", F.lit("raw"))
         derived = fences_frame(spark, self.derived_fences).withColumn("pass", F.lit("derived"))
         return raw.unionByName(derived)
@@ -303,7 +313,20 @@ class Preparation:
 def clean_raw(trips: DataFrame, cfg: PrepareConfig = PrepareConfig()) -> Preparation:
     """The raw cleaning pass alone over in-period trips."""
     tagged, fences = tag_raw_pass(start_tagging(in_period(trips, cfg)), cfg)
-    return Preparation(tagged, fences, [])
+    return Preparation(tagged, raw_fences=fences)
+
+
+def enriched_by_raw_pass(
+    trips: DataFrame,
+    zones: DataFrame,
+    weather_lookup: DataFrame,
+    cfg: PrepareConfig = PrepareConfig(),
+    zone_rows: int | None = None,
+) -> tuple[DataFrame, DataFrame, list[Fence]]:
+    """All rows with the raw stages' verdicts, those that pass them enriched, and the raw fences."""
+    tagged, fences = tag_raw_pass(start_tagging(in_period(trips, cfg)), cfg)
+    judged = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
+    return judged, enrich(judged, weather_lookup, cfg), fences
 
 
 def prepare(
@@ -312,15 +335,25 @@ def prepare(
     weather_lookup: DataFrame,
     cfg: PrepareConfig = PrepareConfig(),
     zone_rows: int | None = None,
+    keep_delivered: bool = True,
 ) -> Preparation:
     """Run both cleaning passes and the enrichment; fits fences, returns lazy frames.
 
-    ``zone_rows`` is the row count of an already validated zone lookup.
+    ``zone_rows`` is the row count of an already validated zone lookup.  Without ``keep_delivered``
+    only the kept trips and the raw rejects can be asked for, and unused columns are never read.
     """
-    tagged, raw_fences = tag_raw_pass(start_tagging(in_period(trips, cfg)), cfg)
-    tagged = enrich(tagged, zones, weather_lookup, cfg, zone_rows)
-    tagged, derived_fences = tag_derived_pass(tagged, cfg)
-    return Preparation(tagged, raw_fences, derived_fences)
+    judged, reached, raw_fences = enriched_by_raw_pass(trips, zones, weather_lookup, cfg, zone_rows)
+    if not keep_delivered:
+        reached = reached.drop(DELIVERED)
+    stored, derived_fences = tag_derived_pass(store(reached, "reached_trips"), cfg)
+    return Preparation(judged, stored, raw_fences, derived_fences)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new shared work folder and read back."""
+    folder = new_work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def bounds_only(rules) -> list[Fence]:
@@ -349,23 +382,13 @@ def prepare_with_fences(
     tagged = fill_missing_optional(tagged, cfg.raw_fill, cfg.fill_value)
     tagged = judge_range(tagged, "raw_range", raw_fences)
     tagged = judge_passengers(tagged, "passengers")
-    out = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
-    out = add_time_features(out)
-    out = join_on_keys(
-        out,
-        weather_lookup,
-        ["date", "hour_of_day"],
-        ["temperature", "precipitation", "windspeed"],
-        cfg.max_broadcast_rows,
-        "weather lookup",
-        weather_rows,
-    )
-    out = add_model_features(prune_columns(out))
+    judged = enrich_zones(standardize(tagged), zones, cfg, zone_rows)
+    out = enrich(judged, weather_lookup, cfg, weather_rows)
     out = judge_missing(out, "derived_missing", cfg.derived_required)
     out = fill_missing_optional(out, cfg.derived_fill, cfg.fill_value)
     out = judge_range(out, "derived_range", derived_fences)
     out = judge_passengers(out, "derived_passengers")
-    return Preparation(out, raw_fences, derived_fences)
+    return Preparation(judged, out, raw_fences, derived_fences)
 
 
 def prepare_rowwise(
@@ -379,7 +402,7 @@ def prepare_rowwise(
     """The stages of ``prepare`` with each rule's own minimum and maximum instead of quartile fences."""
     raw, derived = bounds_only(cfg.raw_rules), bounds_only(cfg.derived_rules)
     out = prepare_with_fences(trips, zones, weather_lookup, raw, derived, cfg, zone_rows, weather_rows)
-    return Preparation(out.tagged)
+    return Preparation(out.judged, out.reached)
 
 
 SAVED_FENCES = (
@@ -407,14 +430,6 @@ def load_fences(spark: SparkSession, path: str) -> tuple[list[Fence], list[Fence
     return raw, derived
 
 
-def enriched_before_derived(
-    trips: DataFrame, zones: DataFrame, weather_lookup: DataFrame, cfg: PrepareConfig = PrepareConfig()
-) -> DataFrame:
-    """Trips that survive the raw pass and zones, enriched, before the derived pass."""
-    tagged, _ = tag_raw_pass(start_tagging(in_period(trips, cfg)), cfg)
-    return surviving(enrich(tagged, zones, weather_lookup, cfg))
-
-
 @dataclass(frozen=True)
 class PreparationOutputs:
     trips: str
@@ -440,9 +455,8 @@ def write_rejects(prep: Preparation, out: PreparationOutputs) -> None:
 def write_preparation(prep: Preparation, root: str, partition_by_date: bool = False) -> PreparationOutputs:
     """Overwrite the enriched table, both reject tables and the fences under ``root``.
 
-    Each table is its own scan of the input: the plan is projections and
-    broadcast joins only, so a re-scan reads a few Parquet columns, which is
-    cheaper at scale than spilling the whole tagged table to executor disks.
+    Kept trips and the derived rejects come from the stored, enriched rows; the raw rejects are one more
+    scan of the input.
     """
     out = outputs_under(root)
     writer = prep.trips.write.mode("overwrite").option("partitionOverwriteMode", "static")

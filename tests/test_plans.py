@@ -1,9 +1,17 @@
-"""Plan shape: broadcast lookups, pushed period filter, pruned scans, no Python."""
+"""Plan shape: broadcast lookups, pushed period filter, pruned scans, compiled methods, no Python."""
 
 import os
 import re
 
+import pytest
+
 from cabtrail.plans import preparation_jobs, reports
+from cabtrail.plans.prepare import DELIVERED, enriched_by_raw_pass
+from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup
+from cabtrail.sources.tables import read_trips, read_weather, read_zones
+
+# The JVM leaves methods with more bytes than this to its interpreter.
+COMPILED_BYTES = 8000
 
 
 def plan(df) -> str:
@@ -12,9 +20,22 @@ def plan(df) -> str:
     return df._jdf.queryExecution().explainString(mode)
 
 
-def test_prepared_trips_plan(spark, data_dir):
-    df = preparation_jobs.prepared_trips(spark, os.path.join(data_dir, "sf0.001"))
-    text = plan(df)
+def largest_method(df) -> int:
+    debug = getattr(getattr(df.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    codes = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(codes.apply(i)._3().maxMethodCodeSize() for i in range(codes.size()))
+
+
+@pytest.fixture
+def enriched(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    zones, rows = checked_zone_lookup(read_zones(spark, root))
+    weather = load_weather_lookup(read_weather(spark, root)).checkpoint()
+    return enriched_by_raw_pass(read_trips(spark, root), zones, weather, zone_rows=rows)[1]
+
+
+def test_enriched_trips_plan(enriched):
+    text = plan(enriched.drop(DELIVERED))
     joins = [line for line in text.splitlines() if re.match(r"^\(\d+\) BroadcastHashJoin", line)]
     assert len(joins) == 3
     assert "SortMergeJoin" not in text
@@ -24,6 +45,21 @@ def test_prepared_trips_plan(spark, data_dir):
     assert "RatecodeID" not in trip_scan and "store_and_fwd_flag" not in trip_scan
 
 
+def test_prepared_trips_read_the_stored_table_alone(spark, data_dir):
+    text = plan(preparation_jobs.prepared_trips(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Join" not in text and "Exchange" not in text and text.count("ReadSchema") == 1
+
+
+def test_generated_methods_are_small_enough_to_compile(spark, data_dir, enriched):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        prep = preparation_jobs.prepared(spark, os.path.join(data_dir, "sf0.001"))
+        frames = [enriched, prep.trips, prep.raw_rejects, prep.derived_rejects]
+        assert max(map(largest_method, frames)) < COMPILED_BYTES
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_heatmap_shuffles_aggregates_only(spark, data_dir):
     df = reports.tip_percent_by_hour_weekday(spark, os.path.join(data_dir, "sf0.001"))
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
