@@ -20,12 +20,14 @@ class WordMemo:
     """``encode`` gives one bytes value for each of a list of chunks; values of a text are joined.
 
     The memo is emptied once it takes more than about ``limit`` bytes, so
-    memory stays bounded whatever the corpus holds.
+    memory stays bounded whatever the corpus holds.  ``tails`` are the signs
+    that the tokenizer cuts from a letter or digit in front of them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 120_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 120_000_000, tails: str = ".,"):
         self.encode = encode
         self.limit = limit
+        self.tails = tails
         self.clear()
 
     def clear(self) -> None:
@@ -36,9 +38,9 @@ class WordMemo:
         """Store the value of a space followed by each word; None for words that touch more white space."""
         self.after_space.update(dict.fromkeys(words))
         plain = {w for w in words if w and not w[0].isspace() and not w[-1].isspace()}
-        # Full stops and commas behind a letter or digit are cut from it before merging.  Lower case may end in a
-        # mark, which would stay with them.
-        stems = {w: stem for w in plain if (stem := w.rstrip(".,")) != w and stem[-1:].lower().isalnum()}
+        # Signs behind a letter or digit are cut from it before merging.  Lower case may end in a mark, which would
+        # stay with them.
+        stems = {w: stem for w in plain if (stem := w.rstrip(self.tails)) != w and stem[-1:].lower().isalnum()}
         new = list((plain - stems.keys()) | {stem for stem in stems.values() if self.after_space.get(stem) is None})
         values = self.encode([" " + w for w in new])
         self.after_space.update(zip(new, values))

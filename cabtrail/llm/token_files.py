@@ -56,7 +56,7 @@ def word_encoder(content: bytes) -> WordMemo:
     mark, word, both = each([" ~ ", " word", " word ~  word"])
     # Where white space gives no ids, a sign between spaces has one of its own and keeps its neighbours apart.
     apart = len(mark) == np.dtype(kind).itemsize and both == word + mark + word
-    return WordMemo(encode, 250_000_000)
+    return WordMemo(encode, 250_000_000, ".,;:!?#*$%&|")
 
 
 @lru_cache(maxsize=2)
@@ -77,6 +77,22 @@ def folded(text: str) -> str:
     return text if "<|" in text or not text.isascii() and MARKS.search(text) else text.encode().lower().decode()
 
 
+@lru_cache(maxsize=2)
+def joins_space(content: bytes) -> bool:
+    """Whether the tokenizer makes one space of every run of white space itself."""
+    normalizer = json.loads(content)["normalizer"] or {}
+    steps = normalizer.get("normalizers", [normalizer])
+    return any(s.get("pattern") == {"Regex": r"\s+"} and s["content"] == " " for s in steps)
+
+
+def spaced(text: str) -> str:
+    """The text with one space for each run of spaces and line ends, so that words on both sides are remembered apart."""
+    text = text.replace("\n", " ")
+    while "  " in text:  # each turn halves the runs
+        text = text.replace("  ", " ")
+    return text
+
+
 @lru_cache(maxsize=2)
 def vocabulary_size(content: bytes) -> int:
     return Tokenizer.from_str(content.decode()).get_vocab_size()
@@ -89,6 +105,7 @@ def id_type(content: bytes) -> str:
 def _tokens(content, end_id, ids, texts):
     end = np.array([end_id], id_type(content)).tobytes()
     texts = list(map(folded, texts)) if folds_case(content) else texts
+    texts = list(map(spaced, texts)) if joins_space(content) else texts
     return {"doc_id": ids, "ids": [packed + end for packed in word_encoder(content)(texts)]}
 
 

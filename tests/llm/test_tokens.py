@@ -114,6 +114,15 @@ def test_capitals_keep_their_marks():
         assert np.frombuffer(packed, "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_spaces_line_ends_and_signs_give_the_library_ids():
+    library, rng = Tokenizer.from_file(WORDS), np.random.default_rng(5)
+    parts = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\x1c", "~", "ab", "It's", "É", "9", "\u0301", *".,;:!?#*$%&|'<>", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 25))) for _ in range(5000)]
+    found = token_files._tokens(token_files.read_bytes(WORDS), 2, range(len(texts)), texts)["ids"]
+    for text, packed in zip(texts, found):
+        assert np.frombuffer(packed, "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], text
+
+
 @pytest.mark.parametrize("text", ["end" + " " * 20_000, " " * 20_000 + "x", "a \t" * 5000, "a!<|endoftext|>" * 2000, "!" * 20_000 + "<|endoftext|>"])
 def test_counts_of_long_runs(text):
     library = Tokenizer.from_file(COUNTS)
