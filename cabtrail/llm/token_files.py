@@ -172,7 +172,7 @@ def write_token_files(
     kind, size = id_type(content), max(vocabulary_size(content), end_id + 1)
     kept = new_work_folder(spark, "token-ids")
     tokens = map_slices(texts_of(docs, id_col, text_col), partial(_tokens, content, end_id), "doc_id long, ids binary")
-    tokens.write.option("compression", "zstd").parquet(kept)
+    tokens.write.option("compression", "snappy").parquet(kept)
     tokens = spark.read.parquet(kept)
     # At most one row for each entry of the vocabulary.
     found = (
