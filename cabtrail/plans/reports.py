@@ -251,11 +251,15 @@ def lookup_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     """Delivered rows that repeat another row exactly: per file, the repeated rows and extra copies.
 
-    Copies are grouped on every column with partial aggregation first, so a
-    row delivered many times is collapsed inside each task before the shuffle.
+    Rows are told apart by 128 bits of hashes over every column and its NULLs, so a task holds a few dozen
+    bytes for each row it counts, not all 21 values.  Copies are counted inside each task
+    before the shuffle.
     """
     trips = read_trips(spark, root)
-    groups = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    # Hashes pass over NULLs, so where they stand is hashed too.
+    parts = [F.col(c) for c in trips.columns] + [F.isnull(c) for c in trips.columns]
+    keys = trips.select("source_file", F.xxhash64(*parts).alias("a"), F.xxhash64(*reversed(parts)).alias("b"))
+    groups = keys.groupBy("source_file", "a", "b").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     return groups.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("repeated_rows"),
         F.sum(F.col("copies") - 1).alias("extra_copies"),

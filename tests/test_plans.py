@@ -9,6 +9,7 @@ from cabtrail.plans import preparation_jobs, reports
 from cabtrail.plans.prepare import DELIVERED, enriched_by_raw_pass
 from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup
 from cabtrail.sources.tables import read_trips, read_weather, read_zones
+from cabtrail.sources.trips import conform
 
 # The JVM leaves methods with more bytes than this to its interpreter.
 COMPILED_BYTES = 8000
@@ -66,3 +67,14 @@ def test_heatmap_shuffles_aggregates_only(spark, data_dir):
     shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 2
     assert all("HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1] for i in shuffles)
+
+
+def test_repeated_trips_are_counted_by_hashes(spark, tmp_path):
+    # Made-up rows: two copies, and two rows that differ only in which fee is missing.
+    rows = [("f", 1.0, None)] * 2 + [("f", None, 1.0), ("f", 2.0, 0.0), ("f", 2.0, -0.0), ("g", 1.0, None)]
+    trips = conform(spark.createDataFrame(rows, "source_file string, extra double, mta_tax double"))
+    trips.write.parquet(f"{tmp_path}/trip_records.parquet")
+    found = reports.duplicate_trip_rows(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("f", 2, 2)]
+    # Before the shuffle a task holds one short key for each row, not the row.
+    assert {int(n) for n in re.findall(r"Keys \[(\d+)\]: \[source_file", plan(found))} == {1, 3}
