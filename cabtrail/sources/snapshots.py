@@ -33,6 +33,9 @@ CSV_READ = {
 }
 _READ = {**CSV_READ, "mode": "FAILFAST"}
 
+# Texts may hold line ends, so one task reads a whole file: files stay small, however large the table is.
+FILE_ROWS = 250_000
+
 
 def _change_texts(df: DataFrame, change) -> DataFrame:
     texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
@@ -43,7 +46,8 @@ def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = False, time
     """Replace the CSV folder at ``path`` with the table's rows."""
     out = _change_texts(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
     out = out.repartition(1) if single_file else out
-    out.write.mode("overwrite").options(**_WRITE, timestampNTZFormat=time_format).csv(path)
+    writer = out.write.mode("overwrite").options(**_WRITE, timestampNTZFormat=time_format)
+    writer.option("maxRecordsPerFile", 0 if single_file else FILE_ROWS).csv(path)
     return path
 
 

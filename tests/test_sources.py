@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabtrail.operators.heatmap import heatmap, write_heatmap_csv
 from cabtrail.plans.prepare import write_preparation
@@ -221,3 +222,13 @@ def test_snapshots_keep_text_that_looks_like_null(spark, tmp_path):
     write_csv_snapshot(df, str(tmp_path / "s"))
     back = read_csv_snapshot(spark, str(tmp_path / "s"), df.schema)
     assert [r.t for r in back.orderBy("i").collect()] == texts
+
+
+def test_large_snapshots_are_cut_into_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cabtrail.sources.snapshots.FILE_ROWS", 10)
+    rows = spark.range(35).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
+    path = write_csv_snapshot(rows, str(tmp_path / "small"))
+    assert len(list((tmp_path / "small").glob("*.csv"))) == 4
+    assert sorted(read_csv_snapshot(spark, path, rows.schema).collect()) == sorted(rows.collect())
+    write_csv_snapshot(rows, str(tmp_path / "one"), single_file=True)
+    assert len(list((tmp_path / "one").glob("*.csv"))) == 1
