@@ -362,6 +362,18 @@ def bounds_only(rules) -> list[Fence]:
     return [Fence(r.column, float("nan"), float("nan"), float("nan"), -inf, inf, r.min, r.max) for r in rules]
 
 
+def shared_out(trips: DataFrame) -> DataFrame:
+    """The same rows spread over all tasks, however few of them can read the delivered files.
+
+    A monthly file may be one block that a single task reads.  Spark tests rows before it moves them, and
+    enriches them afterwards: as one step, the generated code would be too long for the Java compiler.
+    """
+    places = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
+    if trips.isStreaming:
+        return trips.repartition(trips.sparkSession.sparkContext.defaultParallelism, *places)
+    return trips.repartition(*places)
+
+
 def prepare_with_fences(
     trips: DataFrame,
     zones: DataFrame,
@@ -377,7 +389,7 @@ def prepare_with_fences(
     Every row is judged by itself, with no aggregate over the trips, so this runs on a stream
     or a part of the deliveries as well as on a table, and a row's fate never depends on other rows.
     """
-    tagged = start_tagging(in_period(trips, cfg))
+    tagged = start_tagging(shared_out(in_period(trips, cfg)))
     tagged = judge_missing(tagged, "missing", cfg.raw_required)
     tagged = fill_missing_optional(tagged, cfg.raw_fill, cfg.fill_value)
     tagged = judge_range(tagged, "raw_range", raw_fences)

@@ -5,8 +5,9 @@ import re
 
 import pytest
 
+from cabtrail.operators.quality import Fence
 from cabtrail.plans import preparation_jobs, reports
-from cabtrail.plans.prepare import DELIVERED, enriched_by_raw_pass
+from cabtrail.plans.prepare import DELIVERED, PrepareConfig, enriched_by_raw_pass, prepare_with_fences
 from cabtrail.sources.lookups import checked_zone_lookup, load_weather_lookup
 from cabtrail.sources.tables import read_trips, read_weather, read_zones
 from cabtrail.sources.trips import conform
@@ -46,6 +47,23 @@ def test_enriched_trips_plan(enriched):
     assert "RatecodeID" not in trip_scan and "store_and_fwd_flag" not in trip_scan
 
 
+def test_trips_judged_by_known_fences_run_as_compiled_code(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    zones, rows = checked_zone_lookup(read_zones(spark, root))
+    weather = load_weather_lookup(read_weather(spark, root)).checkpoint()
+    # Fences that are limited on both sides need the most code.
+    cfg = PrepareConfig()
+    fences = [[Fence(r.column, 1.0, 2.0, 1.0, -0.5, 3.5, r.min) for r in rules] for rules in (cfg.raw_rules, cfg.derived_rules)]
+    prep = prepare_with_fences(read_trips(spark, root), zones, weather, *fences, cfg, rows)
+    # An adaptive plan has no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [largest_method(df) for df in (prep.trips, prep.raw_rejects, prep.derived_rejects)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(sizes) < COMPILED_BYTES
+
+
 def test_prepared_trips_read_the_stored_table_alone(spark, data_dir):
     text = plan(preparation_jobs.prepared_trips(spark, os.path.join(data_dir, "sf0.001")))
     assert "Join" not in text and "Exchange" not in text and text.count("ReadSchema") == 1
