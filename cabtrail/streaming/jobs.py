@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.time import hour_start, local_time
 from cabtrail.operators.enrich import MAX_BROADCAST_ROWS, check_lookup, sized_for_join
-from cabtrail.plans.prepare import PrepareConfig, load_fences, prepare_rowwise, prepare_with_fences
+from cabtrail.plans.prepare import PrepareConfig, load_fences, prepare_rowwise, prepare_with_fences, shared_out
 from cabtrail.schemas import ENRICHED_TRIP_COLUMNS, ENRICHED_TRIP_SCHEMA, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRAFFIC_SCHEMA
 from cabtrail.sources.traffic import is_usable_reading, traffic_range_extract
 from cabtrail.sources.trips import conform
@@ -30,7 +30,7 @@ def ingest_new_files(
     records each committed micro-batch, so every landed file is loaded once
     and whole.  Columns are matched by name; one a file lacks is NULL.
     """
-    trips = landing_stream(spark, landing, RAW_TRIP_SCHEMA, pattern, max_files_per_trigger)
+    trips = shared_out(landing_stream(spark, landing, RAW_TRIP_SCHEMA, pattern, max_files_per_trigger))
     writer = trips.select(*RAW_TRIP_COLUMNS).writeStream.format("parquet").outputMode("append")
     run_available(writer, checkpoint, target)
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(target)

@@ -97,6 +97,16 @@ def test_files_with_old_time_stamps_are_loaded(spark):
     assert jobs.ingest_new_files(spark, landing, target, ckpt).count() == 2
 
 
+def test_a_file_that_one_task_reads_is_written_by_many(spark, data_dir):
+    tables, root = os.path.join(data_dir, "sf0.001"), fresh()
+    zones, weather = read_zones(spark, tables), load_weather_lookup(read_weather(spark, tables)).checkpoint()
+    land(read_trips(spark, tables), f"{root}/landing/all")
+    assert len(glob.glob(f"{root}/landing/all/*.parquet")) == 1
+    found = jobs.stream_enrich_trips(spark, f"{root}/landing", zones, weather, f"{root}/out", f"{root}/ckpt")
+    loaded = jobs.ingest_new_files(spark, f"{root}/landing", f"{root}/raw", f"{root}/ckpt-raw")
+    assert len(found.inputFiles()) == len(loaded.inputFiles()) == spark.sparkContext.defaultParallelism > 1
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_streamed_preparation_equals_the_whole_one(spark, data_dir, backwards):
     # With fences saved from the same trips, landing them file by file gives what one preparation gives.
