@@ -9,6 +9,7 @@ word met before costs one lookup.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import regex
 
@@ -19,8 +20,9 @@ CHUNK = regex.compile(r"\s*\S+|\s+$")
 class WordMemo:
     """``encode`` gives one bytes value for each of a list of chunks; values of a text are joined.
 
-    The memo is emptied once it takes more than about ``limit`` bytes, so
-    memory stays bounded whatever the corpus holds.  ``tails`` are the signs
+    Once the memo takes more than about ``limit`` bytes, only the quarter of its
+    words that it met first stays, as common words are met early.  Memory thus
+    stays bounded whatever the corpus holds.  ``tails`` are the signs
     that the tokenizer cuts from a letter or digit in front of them.
     """
 
@@ -28,12 +30,13 @@ class WordMemo:
         self.encode = encode
         self.limit = limit
         self.tails = tails
-        self.clear()
-
-    def clear(self) -> None:
         self.size = 0
         self.after_space: dict[str, bytes | None] = {}
 
+    def shrink(self) -> None:
+        self.after_space = dict(islice(self.after_space.items(), len(self.after_space) // 4))
+        self.size //= 4
+
     def learn(self, words: set[str]) -> None:
         """Store the value of a space followed by each word; None for words that touch more white space."""
         self.after_space.update(dict.fromkeys(words))
@@ -56,8 +59,8 @@ class WordMemo:
         new = words.difference(self.after_space)
         if new:
             if self.size > self.limit:
-                self.clear()
-                new = words
+                self.shrink()
+                new = words.difference(self.after_space)
             self.learn(new)
         heads = self.encode([parts[0] for parts in split])
         return [self.join(*row) for row in zip(texts, split, heads)]

@@ -56,7 +56,7 @@ def word_encoder(content: bytes) -> WordMemo:
     mark, word, both = each([" ~ ", " word", " word ~  word"])
     # Where white space gives no ids, a sign between spaces has one of its own and keeps its neighbours apart.
     apart = len(mark) == np.dtype(kind).itemsize and both == word + mark + word
-    return WordMemo(encode, 250_000_000, ".,;:!?#*$%&|")
+    return WordMemo(encode, 180_000_000, ".,;:!?#*$%&|")
 
 
 @lru_cache(maxsize=2)

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cabtrail.llm import byte_bpe, huffman, token_counts, token_files
+from cabtrail.llm.pieces import WordMemo
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, COUNTS, WORDS = (os.path.join(FOLDER, n) for n in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -135,3 +136,18 @@ def test_very_long_runs_take_seconds():
     start = time.process_time()
     assert [len(c) for c in counts(texts)] == [len(t) for t in texts]
     assert time.process_time() - start < 60
+
+
+def test_a_full_word_memo_keeps_the_words_it_met_first():
+    asked = []
+
+    def encode(chunks):
+        asked.extend(chunks)
+        return [c.encode() for c in chunks]
+
+    memo = WordMemo(encode, limit=4000)
+    texts = ["so common words", *(f"so rare{i} word{i}" for i in range(100))]
+    assert [memo([text])[0].decode() for text in texts] == texts
+    assert len(memo.after_space) < 40
+    asked.clear()
+    assert memo([texts[0]]) == [texts[0].encode()] and asked == ["so"]
