Benchmark decontamination (benchmark_leaks): cut each document into words once per scan

Symptom: Finding benchmark passages took 1067 CPU seconds per GB of documents, nearly all of it in cutting texts into words.
Evidence: For posexplode() the optimizer adds a filter on the number of words, so two of the three scans cut every text twice; extracting words one by one also took about twice the CPU of splitting at the signs between them.
Fix: Use posexplode_outer(), which gets no such filter, and split() in place of regexp_extract_all(). Words, positions and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1325 -> 441 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12437 -> 2619 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 117 -> 26 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 515 -> 285 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 WINDOW = 10
 # Windows sent to every task at a time: some 200 bytes each.
 WINDOWS_AT_ONCE = 100_000
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -24,7 +25,8 @@ def words(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     # lower() is faster, but changes letters outside ASCII too.
     lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    # Splitting at the other signs takes half the time of extracting each word.
+    return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
 def item_windows(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
@@ -41,7 +43,8 @@ def item_windows(items: DataFrame, window: int, id_col: str, text_col: str) -> D
 
 def occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """Where ``windows`` occur in ``texts``: the row's keys, ``start``, ``size`` and ``items``."""
-    found = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "word"))
+    # For posexplode() the optimizer adds a filter on the size of ``words``, which cuts every text once more.
+    found = texts.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("position", "word"))
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
     counts = found.select("word").join(F.broadcast(vocabulary), "word").groupBy("word").count()
     each = windows.select("window", "items", F.posexplode("window").alias("offset", "word"))

@@ -72,6 +72,22 @@ def test_overlap_equals_search_everywhere(spark):
     assert decontaminate.benchmark_overlap(docs, empty).where("n_hit > 0").count() == 0
 
 
+def test_words_are_runs_of_letters_digits_and_other_scripts(spark):
+    texts = ["", " ", "...", "One", " one,two ", "«Été» ÉTÉ-12", "a\x00b\x7f", "[X]^_`y{z}", "\n\tZ\u00a0z \u4e2d\u6587 \U0001f600!", None]
+    found = documents(spark, texts).select("doc_id", decontaminate.words(F.col("text")).alias("words")).collect()
+    for row in found:
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id] or "")
+        assert row["words"] == re.findall("[a-z0-9\u0080-\U0010ffff]+", lower), row
+
+
+def test_each_scan_cuts_documents_into_words_once(spark):
+    items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
+    found = decontaminate.benchmark_overlap(documents(spark, ["some words here", None]), items)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    cuts = [line for line in plan.splitlines() if decontaminate.SEPARATORS in line]
+    assert len(cuts) == 3 and not any("Filter" in line for line in cuts), plan
+
+
 def plain_groups(texts):
     def mark(text):
         words = (text or "").encode().lower().split()
