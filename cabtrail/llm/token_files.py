@@ -188,7 +188,9 @@ def write_token_files(
     lengths = code_lengths(counts)
     spark.createDataFrame([(lengths.tobytes(),)], "code_bits binary").coalesce(1).write.parquet(f"{path}/code")
     # Sorted before they are coded: finding the ranges reads the rows once more, which would code them twice.
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.octet_length("ids"), "ids")
+    # Ranges of ids and lengths, so that rows that share an id don't all meet in one task.
+    size_order = ["doc_id", F.octet_length("ids")]
+    ordered = tokens.repartitionByRange(*size_order).sortWithinPartitions(*size_order, "ids")
     coded = map_slices(
         ordered, partial(_code, lengths.tobytes(), kind), "doc_id long, n_tokens long, bits binary, checkpoints binary"
     )

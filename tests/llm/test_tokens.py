@@ -80,6 +80,24 @@ def test_files_of_an_empty_table(spark, docs, tmp_path):
     assert token_files.read_token_files(spark, f"file://{tmp_path}/none").count() == 0
 
 
+def test_rows_that_share_an_id_are_spread_over_parts(spark, tmp_path):
+    texts = [f"{['one', 'two', 'three'][i % 3]} " * (i // 2) for i in range(300)]
+    rows = [(7, t) for t in texts] + [(None, t) for t in texts[:60]] + [(7, texts[-1]), (3, None), (9, "last")]
+    path = f"file://{tmp_path}/shared"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), WORDS, 2, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{path}/tokens")
+    assert stored.where("doc_id = 7").select("part").distinct().count() > 2
+    found = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    packed = [np.frombuffer(r.token_ids, "<u4").astype("<u2").tobytes() for r in found]
+    order = [(r.doc_id is not None, r.doc_id or 0, len(ids), ids) for r, ids in zip(found, packed)]
+    assert len(found) == len(rows) and order == sorted(order)
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.lists(st.integers(0, 300), max_size=400), min_size=1, max_size=6))
 def test_huffman_round_trip(runs):
